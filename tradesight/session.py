@@ -76,3 +76,28 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (as ``--py-files`` would).
+
+    Jobs that run Python on executors (statement and workbook decoding) call
+    this once per SparkContext; the zip is built from the installed package.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    marker = "spark.tradesight.shipped"
+    if sc.getLocalProperty(marker) == "1" or spark.conf.get(marker, "") == sc.applicationId:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target_dir = tempfile.mkdtemp(prefix="tradesight-pyfiles-")
+    zip_path = os.path.join(target_dir, "tradesight.zip")
+    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(zip_path)
+    spark.conf.set(marker, sc.applicationId)
