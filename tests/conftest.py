@@ -13,9 +13,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", shuffle_partitions=8, app_name="tradesight-tests")
-    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tradesight-tests-"))
-    session.conf.set("spark.checkpoint.dir", session.sparkContext.getCheckpointDir())
+    session = build_session("local[*]", shuffle_partitions=8, app_name="tradesight-tests",
+                            checkpoint_dir=tempfile.mkdtemp(prefix="tradesight-tests-"))
     yield session
     session.stop()
 

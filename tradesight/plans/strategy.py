@@ -243,3 +243,16 @@ ACCOUNT_CASHFLOWS_SQL = "WITH " + _MOVES_SQL + """
 SELECT * FROM moves
 WHERE login = 4900777 AND account_type = 1
   AND completion_time >= TIMESTAMP '2026-03-09 09:00:00' AND completion_time <= TIMESTAMP '2026-03-23 09:00:00'"""
+
+EA_DAILY_ACTIVITY_SQL = """
+WITH t AS (SELECT DISTINCT ticket, login, close_time, comment, lots, profit_usd FROM trade_ledger WHERE comment IS NOT NULL),
+c AS (SELECT *, regexp_replace(lower(comment), '^\\s+|\\s+$', '', 'g') AS cleaned FROM t),
+s AS (
+  SELECT *, split_part(cleaned, ' ', 1) AS strategy FROM c
+  WHERE cleaned <> '' AND NOT (starts_with(cleaned, '[') OR starts_with(cleaned, 'so:') OR starts_with(cleaned, 'from #')
+    OR starts_with(cleaned, 'copy:') OR starts_with(cleaned, 'wd ref') OR starts_with(cleaned, 'cancelled')
+    OR starts_with(cleaned, 'deposit'))
+)
+SELECT CAST(close_time - INTERVAL 9 HOUR AS DATE) AS business_day, strategy, COUNT(DISTINCT login) AS logins,
+       COUNT(*) AS trade_count, CAST(SUM(lots) AS DECIMAL(28,2)) AS total_lots, CAST(SUM(profit_usd) AS DECIMAL(28,2)) AS total_profit
+FROM s GROUP BY ALL"""

@@ -53,14 +53,23 @@ def run_available(df: DataFrame, handler: Callable[[DataFrame, int], None], chec
 
 
 def _log_late(spark: SparkSession, days: DataFrame, out: str, batch_id: int, allowance: timedelta) -> None:
-    """Record business days of this batch that lie behind the watermark (newest day seen minus allowance)."""
-    newest = days.agg(F.max("business_day").alias("d")).first()["d"]
-    if newest is None:
+    """Record business days of this batch that lie behind the watermark.
+
+    As in Structured Streaming, the watermark moves only between batches: it is
+    the newest business day seen by earlier batches (one small row per batch in
+    ``high_water``) minus the lateness allowance.
+    """
+    newest_here = days.agg(F.max("business_day")).first()[0]
+    if newest_here is None:
         return
-    watermark = newest - allowance
-    late = days.where(F.col("business_day") < F.lit(watermark)).withColumn("batch_id", F.lit(batch_id))
-    if not late.isEmpty():
-        sinks.append_report(late, f"{out}/late_days")
+    marks = read_if_exists(spark, f"{out}/high_water")
+    seen = marks.where(F.col("batch_id") < batch_id).agg(F.max("business_day")).first()[0] if marks is not None else None
+    if seen is not None:
+        late = days.where(F.col("business_day") < F.lit(seen - allowance)).withColumn("batch_id", F.lit(batch_id))
+        if not late.isEmpty():
+            sinks.append_report(late, f"{out}/late_days")
+    mark = spark.createDataFrame([(batch_id, newest_here)], "batch_id long, business_day date")
+    sinks.append_report(mark, f"{out}/high_water")
 
 
 def _rerun_days(spark: SparkSession, store: str, days: list, compute: Callable[[DataFrame], DataFrame],
