@@ -6,7 +6,7 @@ are then found by an equi-join on (symbol, cmd, 2-second bucket) against the
 neighbouring buckets, which only emits pairs that are at most one bucket
 apart; the exact gap is checked after the join. Linked logins are grouped
 into connected components by iterated minimum-label propagation with pointer
-jumping, checkpointing each round to keep the plan short.
+jumping, staging each round as a table to keep the plan short.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradesight.session import stage
+
 _EPOCH = datetime(1970, 1, 1)
 
 
@@ -45,8 +47,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     then jumps to the label's own label; it stops when no label changes.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.checkpoint()
-    labels = both.select(F.col("src").alias("login")).distinct().withColumn("label", F.col("login")).checkpoint()
+    both = stage(both)
+    labels = stage(both.select(F.col("src").alias("login")).distinct().withColumn("label", F.col("login")))
     while True:
         nbr = both.join(labels.withColumnRenamed("login", "src"), "src").groupBy("dst").agg(
             F.min("label").alias("nbr_label")).withColumnRenamed("dst", "login")
@@ -54,7 +56,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "login", F.least(F.col("label"), F.coalesce(F.col("nbr_label"), F.col("label"))).alias("label"))
         parent = hooked.select(F.col("login").alias("label"), F.col("label").alias("grand"))
         jumped = hooked.join(parent, "label", "left").select(
-            "login", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")).checkpoint()
+            "login", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"))
+        jumped = stage(jumped)
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "login").where(
             F.col("label") != F.col("old")).limit(1).count()
         labels = jumped

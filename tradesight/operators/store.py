@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradesight.session import stage
 from tradesight.sources import sinks
 
 
@@ -35,7 +36,7 @@ def upsert_latest(spark: SparkSession, incoming: DataFrame, path: str, key: str,
 
     Only partitions present in ``incoming`` are read and rewritten (dynamic
     partition overwrite); a key keeps its partition across versions. The
-    merged rows are checkpointed before the overwrite so the write never
+    merged rows are staged as a table before the overwrite so the write never
     reads from the files it replaces.
     """
     parts = touched_values(incoming, partition_col)
@@ -48,7 +49,7 @@ def upsert_latest(spark: SparkSession, incoming: DataFrame, path: str, key: str,
     cols = [c for c in combined.columns if c != key]
     latest = combined.groupBy(key).agg(
         F.max_by(F.struct(*cols), F.struct(F.col(order_by), *[F.col(c) for c in cols if c != order_by])).alias("r"))
-    merged = latest.select(key, "r.*").select(*incoming.columns).checkpoint()
+    merged = stage(latest.select(key, "r.*").select(*incoming.columns))
     sinks.sink_report(merged, path, partition_by=[partition_col])
 
 
@@ -67,6 +68,6 @@ def append_new_keys(spark: SparkSession, incoming: DataFrame, path: str, keys: S
             part = partition_by[0]
             stored = stored.where(F.col(part).isin(touched_values(fresh, part)))
         fresh = fresh.join(stored.select(*keys), list(keys), "left_anti")
-    fresh = fresh.checkpoint()
+    fresh = stage(fresh)
     sinks.append_report(fresh, path, partition_by)
     return fresh

@@ -16,7 +16,7 @@ from tradesight.operators import cash as cash_ops
 from tradesight.operators import ranking
 from tradesight.operators import trades as trade_ops
 from tradesight.params import StrategyWindow
-from tradesight.session import run_dir
+from tradesight.session import run_dir, stage
 from tradesight.sources import sinks
 from tradesight.sources.tables import read_table, scan_monthly_trades
 
@@ -56,7 +56,7 @@ def _board(summary: DataFrame, by: str, n: int) -> DataFrame:
 
 
 def _stored_board(spark: SparkSession, board: DataFrame, name: str, out_dir: str | None) -> DataFrame:
-    board = board.checkpoint()
+    board = stage(board)
     sinks.sink_csv(board, f"{out_dir or run_dir(spark, name)}/{name}.csv")
     return board
 
@@ -135,21 +135,21 @@ def ea_tracking_report(spark: SparkSession, data_dir: str, pattern: str = DEFAUL
                        stored_trades: str | None = None, out_dir: str | None = None) -> DataFrame:
     """The daily strategy tracking job.
 
-    Selects the strategy trades once (checkpointed, so the leaderboards, totals
+    Selects the strategy trades once (staged as a table, so the leaderboards, totals
     and cash semi-join all reuse one scan), writes both leaderboards as CSV,
     stores the trade totals, cash movements and cash totals, and returns the
     two leaderboards as one table with a ``section`` column.
     """
     out = out_dir or run_dir(spark, "ea_tracking_report")
-    rows = ea_trades(spark, data_dir, pattern, start, end, stored_trades).checkpoint()
-    summary = trade_ops.login_summary(rows).checkpoint()
+    rows = stage(ea_trades(spark, data_dir, pattern, start, end, stored_trades))
+    summary = stage(trade_ops.login_summary(rows))
     by_lots = _board(summary, "total_lots", n)
     by_profit = _board(summary, "total_profit", n)
     sinks.sink_csv(by_lots, f"{out}/ea_top_lots.csv")
     sinks.sink_csv(by_profit, f"{out}/ea_top_profit.csv")
     sinks.sink_report(trade_ops.trade_totals(rows), f"{out}/trade_totals")
     flows = cash_ops.cashflows_of_logins(load_movements(spark, data_dir), rows.select("login"), account_type, start, end)
-    flows = flows.checkpoint()
+    flows = stage(flows)
     sinks.sink_report(flows, f"{out}/cashflows")
     sinks.sink_report(cash_ops.cash_totals(flows), f"{out}/cash_totals")
     report = by_lots.select(F.lit("top_lots").alias("section"), "*").unionByName(

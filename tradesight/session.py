@@ -103,3 +103,16 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(zip_path)
     spark.conf.set(marker, sc.applicationId)
+
+
+def stage(df):
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    This cuts the lineage like a checkpoint but computes the input only once
+    (an RDD checkpoint recomputes it in a second job), and later stages read a
+    columnar, pruned table. The data survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/stage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
