@@ -58,6 +58,16 @@ def scalping_accounts_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("is_scalper", F.col("scalping_symbols") > 0)
 
 
+def ledger_side_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buy against sell activity and profit shares per account and symbol over the whole ledger."""
+    trades = trade_ops.market_trades(read_table(spark, data_dir, "trade_ledger",
+                                                ["ticket", "login", "symbol", "cmd", "lots", "profit_usd"]))
+    rows = trade_ops.distinct_tickets(trades).select(
+        "login", "symbol", F.when(F.col("cmd") == 0, "buy").otherwise("sell").alias("side"),
+        F.col("lots").alias("volume"), F.col("profit_usd").alias("profit"))
+    return scalping.side_stats(rows, ["login"])
+
+
 def first_business_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account, the business group of its earliest trade row, and its number of groups."""
     trades = read_table(spark, data_dir, "trade_ledger", ["ticket", "login", "close_time", "business_group"])
@@ -238,3 +248,21 @@ SELECT business_day, symbol, n_trades,
        xs[greatest(CAST(ceil(0.99 * n_trades) AS BIGINT), 1)] AS p99
 FROM g"""
 
+
+LEDGER_SIDE_SHARES_SQL = """
+WITH t AS (SELECT DISTINCT ticket, login, symbol, cmd, lots, profit_usd FROM trade_ledger WHERE cmd IN (0, 1)),
+g AS (
+  SELECT login, symbol, COUNT(*) FILTER (WHERE cmd = 0) AS trades_long, COUNT(*) FILTER (WHERE cmd = 1) AS trades_short,
+         COUNT(*) AS n,
+         CAST(COALESCE(SUM(profit_usd) FILTER (WHERE cmd = 0), 0) AS DECIMAL(28,2)) AS total_profit_long,
+         CAST(COALESCE(SUM(profit_usd) FILTER (WHERE cmd = 1), 0) AS DECIMAL(28,2)) AS total_profit_short,
+         CAST(COALESCE(SUM(lots) FILTER (WHERE cmd = 0 AND profit_usd > 0), 0) AS DECIMAL(28,2)) AS profit_volume_long,
+         CAST(COALESCE(SUM(lots) FILTER (WHERE cmd = 1 AND profit_usd > 0), 0) AS DECIMAL(28,2)) AS profit_volume_short,
+         COALESCE(SUM(profit_usd), 0) AS total
+  FROM t GROUP BY login, symbol
+)
+SELECT login, symbol, trades_long, trades_short, total_profit_long, total_profit_short, profit_volume_long,
+       profit_volume_short, trades_long / n AS trades_long_percent, trades_short / n AS trades_short_percent,
+       CASE WHEN total <> 0 THEN CAST(total_profit_long AS DOUBLE) / CAST(total AS DOUBLE) ELSE 0.0 END AS profit_long_percent,
+       CASE WHEN total <> 0 THEN CAST(total_profit_short AS DOUBLE) / CAST(total AS DOUBLE) ELSE 0.0 END AS profit_short_percent
+FROM g"""
