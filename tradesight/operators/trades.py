@@ -106,11 +106,14 @@ def first_business_group(trades: DataFrame) -> DataFrame:
     """Per login, the group on its earliest row by (close_time, ticket), and how many groups it used.
 
     A copy of a row cannot change a minimum or a distinct count, so no
-    de-duplication shuffle is needed; both aggregates combine map-side.
+    de-duplication shuffle is needed. Rows first collapse to one per (login,
+    group) with its earliest key, then to one per login: two aggregations that
+    both combine map-side, with no row expansion for the distinct count.
     """
-    return trades.groupBy("login").agg(
-        F.min_by("business_group", F.struct("close_time", "ticket")).alias("business_group"),
-        F.countDistinct("business_group").alias("n_groups"),
+    per_group = trades.groupBy("login", "business_group").agg(F.min(F.struct("close_time", "ticket")).alias("first"))
+    return per_group.groupBy("login").agg(
+        F.min_by("business_group", F.col("first")).alias("business_group"),
+        F.count("business_group").alias("n_groups"),
     )
 
 
@@ -126,11 +129,13 @@ def login_summary(ea_rows: DataFrame) -> DataFrame:
 
 def trade_totals(ea_rows: DataFrame) -> DataFrame:
     """One row: lots, profit, trades and logins of all selected trades (0 when none)."""
-    return ea_rows.agg(
+    per_login = ea_rows.groupBy("login").agg(
+        F.sum("lots").alias("lots"), F.sum("profit").alias("profit"), F.count(F.lit(1)).alias("n"))
+    return per_login.agg(
         F.coalesce(F.sum("lots"), F.lit(0)).cast("decimal(28,2)").alias("total_lots"),
         F.coalesce(F.sum("profit"), F.lit(0)).cast("decimal(28,2)").alias("total_profit"),
-        F.count(F.lit(1)).alias("trade_count"),
-        F.countDistinct("login").alias("login_count"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("trade_count"),
+        F.count(F.lit(1)).alias("login_count"),
     )
 
 
@@ -152,7 +157,11 @@ def strategy_name(comment):
 
 
 def ea_daily_activity(trades: DataFrame) -> DataFrame:
-    """Per business day and strategy: distinct logins, trades, lots and profit."""
+    """Per business day and strategy: distinct logins, trades, lots and profit.
+
+    Totals are taken per login first, so the distinct login count is a plain
+    count of the second aggregation.
+    """
     rows = distinct_tickets(
         trades.where(F.col("comment").isNotNull()).select("ticket", "login", "close_time", "comment", "lots", "profit_usd")
     )
@@ -160,11 +169,13 @@ def ea_daily_activity(trades: DataFrame) -> DataFrame:
         rows.withColumn("strategy", strategy_name(F.col("comment")))
         .where(F.col("strategy").isNotNull())
         .withColumn("business_day", business_day(F.col("close_time")))
+        .groupBy("business_day", "strategy", "login")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("lots").alias("lots"), F.sum("profit_usd").alias("profit"))
         .groupBy("business_day", "strategy")
         .agg(
-            F.countDistinct("login").alias("logins"),
-            F.count(F.lit(1)).alias("trade_count"),
+            F.count(F.lit(1)).alias("logins"),
+            F.sum("n").alias("trade_count"),
             F.sum("lots").cast("decimal(28,2)").alias("total_lots"),
-            F.sum("profit_usd").cast("decimal(28,2)").alias("total_profit"),
+            F.sum("profit").cast("decimal(28,2)").alias("total_profit"),
         )
     )
