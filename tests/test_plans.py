@@ -3,9 +3,9 @@
 Rows and accounts are made up for the tests.
 """
 
+import contextlib
 import io
 import os
-import contextlib
 from datetime import datetime
 from decimal import Decimal
 

@@ -93,7 +93,13 @@ def ship_package(spark: SparkSession) -> None:
     if sc.getLocalProperty(marker) == "1" or spark.conf.get(marker, "") == sc.applicationId:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target_dir = tempfile.mkdtemp(prefix="tradesight-pyfiles-")
+    shared = shared_dir(spark)
+    if "://" not in shared or shared.startswith("file:"):
+        target_dir = f"{local_path(shared)}/pyfiles/{uuid.uuid4().hex[:12]}"
+        os.makedirs(target_dir)
+    else:
+        # Shared storage is not a local path: build the zip on the driver, which serves it to executors.
+        target_dir = tempfile.mkdtemp(prefix="tradesight-pyfiles-")
     zip_path = os.path.join(target_dir, "tradesight.zip")
     with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _dirs, files in os.walk(package_dir):
