@@ -232,3 +232,27 @@ def test_statement_jobs_run_on_the_tables(spark):
     shares = statements.statement_side_shares(spark, path)
     bad = shares.where(F.col("trades_long") + F.col("trades_short") == 0).count()
     assert bad == 0
+
+
+def test_report_files_read_from_storage(spark, tmp_dir):
+    csv_text = "\r\n".join(",".join(str(v) for v in row) for row in REPORT)
+    with open(f"{tmp_dir}/AccountReport_20260310_0.csv", "w", encoding="utf-8") as fh:
+        fh.write(csv_text)
+    with open(f"{tmp_dir}/AccountReport_20260311_0.xlsx", "wb") as fh:
+        fh.write(_xlsx(REPORT))
+    lines = mail.read_report_files(spark, f"{tmp_dir}/AccountReport_*").collect()
+    by_day = {}
+    for r in lines:
+        by_day.setdefault(r.report_date, []).append(tuple(r)[1:])
+    assert set(by_day) == {date(2026, 3, 10), date(2026, 3, 11)}
+    assert sorted(by_day[date(2026, 3, 10)]) == sorted(by_day[date(2026, 3, 11)])
+    assert len(by_day[date(2026, 3, 10)]) == 3
+
+
+def test_date_window_is_half_open(spark):
+    from tradesight.functions.columns import in_date_window
+
+    df = spark.createDataFrame([(datetime(2026, 3, 9, 0, 0),), (datetime(2026, 3, 9, 23, 59),), (datetime(2026, 3, 10),)],
+                               "t timestamp_ntz")
+    got = df.where(in_date_window(F.col("t"), date(2026, 3, 9), date(2026, 3, 10))).count()
+    assert got == 2

@@ -50,17 +50,13 @@ def signed_share(numerator: Column, denominator: Column) -> Column:
     )
 
 
-def share_or_zero(numerator: Column, denominator: Column) -> Column:
-    """numerator / denominator as a double, 0 when the denominator is 0."""
-    den = denominator.cast("double")
-    return F.when(den != 0, numerator.cast("double") / den).otherwise(F.lit(0.0))
-
-
-def sum_or_zero(col: Column, precision: int = 28, scale: int = 2) -> Column:
-    """A decimal sum that is 0 rather than null when no value is present."""
-    return F.coalesce(F.sum(col), F.lit(0)).cast(f"decimal({precision},{scale})")
+def in_date_window(ts: Column, start, end=None) -> Column:
+    """Half-open window on calendar dates: from ``start`` 00:00 included to ``end`` 00:00 excluded.
 
-
-def money_sum(col: Column) -> Column:
-    """A decimal sum at the width the reports publish (nulls stay null)."""
-    return F.sum(col).cast("decimal(28,2)")
+    The bare timestamp is compared with midnight bounds, so a date predicate
+    still prunes Parquet row groups.
+    """
+    cond = ts >= F.lit(datetime(start.year, start.month, start.day))
+    if end is not None:
+        cond = cond & (ts < F.lit(datetime(end.year, end.month, end.day)))
+    return cond

@@ -44,11 +44,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``(login, group_id)`` where group_id is the least login of the component.
 
     Each round lowers every label to the least label among its neighbours and
-    then jumps to the label's own label; it stops when no label changes.
+    then jumps to the label's own label. Labels never rise, so a round that
+    leaves the sum of all labels unchanged has changed no label: the loop then
+    stops (one small aggregate per round, no comparison join).
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = stage(both)
     labels = stage(both.select(F.col("src").alias("login")).distinct().withColumn("label", F.col("login")))
+    total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
     while True:
         nbr = both.join(labels.withColumnRenamed("login", "src"), "src").groupBy("dst").agg(
             F.min("label").alias("nbr_label")).withColumnRenamed("dst", "login")
@@ -57,12 +60,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         parent = hooked.select(F.col("login").alias("label"), F.col("label").alias("grand"))
         jumped = hooked.join(parent, "label", "left").select(
             "login", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"))
-        jumped = stage(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "login").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        labels = stage(jumped)
+        new_total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+        if new_total == total:
             return labels.withColumnRenamed("label", "group_id")
+        total = new_total
 
 
 def copy_trading_groups(trades: DataFrame, min_pairs: int = 5, max_gap_seconds: int = 2) -> DataFrame:
