@@ -54,7 +54,7 @@ def cohort_pnl_report(spark: SparkSession, data_dir: str, pattern: str = DEFAULT
     report = ops.cohort_pnl(select_cohort(spark, data_dir, pattern), _orders(spark, data_dir), start, end)
     path = out_path or f"{run_dir(spark, 'cohort_pnl_report')}/report"
     sinks.sink_report(report, path)
-    return spark.read.parquet(path).orderBy("login")
+    return sinks.read_stored(spark, path, report.schema).orderBy("login")
 
 
 def group_pnl_overview(spark: SparkSession, data_dir: str, start: datetime = DEFAULT.recent_start,

@@ -45,7 +45,7 @@ def ingest_ledger(spark: SparkSession, raw: DataFrame, table: str, quarantine: s
     good, bad = split_rows(raw.select(*LEDGER_COLUMNS))
     upsert_latest(spark, good, table, "ticket", "synced_at", "close_month")
     upsert_latest(spark, bad, quarantine, "ticket", "synced_at", "close_month")
-    return spark.read.parquet(table).select(*LEDGER_COLUMNS, "close_month")
+    return sinks.read_stored(spark, table, good.schema)
 
 
 def trade_ledger_ingest(spark: SparkSession, data_dir: str, table: str | None = None,

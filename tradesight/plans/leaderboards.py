@@ -78,8 +78,7 @@ def daily_leaderboards_backfill(spark: SparkSession, data_dir: str, n: int = DEF
     boards = backfill_boards(totals, n)
     path = out_path or f"{run_dir(spark, 'daily_leaderboards_backfill')}/boards"
     sinks.sink_report(boards, path, partition_by=["business_day"])
-    return spark.read.parquet(path).select(
-        "business_day", "section", "rank", "login", "business_group", "total_lots", "total_profit_usd")
+    return sinks.read_stored(spark, path, boards.schema)
 
 
 _SHORT_SQL = """

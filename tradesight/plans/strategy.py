@@ -155,7 +155,7 @@ def ea_tracking_report(spark: SparkSession, data_dir: str, pattern: str = DEFAUL
     report = by_lots.select(F.lit("top_lots").alias("section"), "*").unionByName(
         by_profit.select(F.lit("top_profit").alias("section"), "*"))
     sinks.sink_report(report, f"{out}/leaderboards")
-    return spark.read.parquet(f"{out}/leaderboards")
+    return sinks.read_stored(spark, f"{out}/leaderboards", report.schema)
 
 
 # DuckDB statements of the same results over views named like the tables.

@@ -121,4 +121,4 @@ def stage(df):
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/stage/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 
@@ -34,3 +35,16 @@ def append_report(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def read_stored(spark, path: str, schema) -> DataFrame:
+    """Read back a stored table with the schema it was written with.
+
+    An empty result leaves no data files, so the schema cannot be inferred;
+    giving it keeps an empty table an empty table.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    except AnalysisException:
+        # Nothing was ever written there (the input was empty).
+        return spark.createDataFrame([], schema)

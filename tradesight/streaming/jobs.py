@@ -24,6 +24,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradesight import schemas
 from tradesight.functions.columns import business_day, hold_seconds, like
@@ -92,7 +93,7 @@ def trade_ingest_stream(spark: SparkSession, source: str, out: str, files_per_ba
         append_new_keys(spark, bad, quarantine, ["ticket"], ["close_month"])
 
     run_available(_stream(spark, source, schemas.TRADE_LEDGER, files_per_batch), handle, f"{out}/_checkpoint")
-    return spark.read.parquet(table)
+    return sinks.read_stored(spark, table, T.StructType([*schemas.TRADE_LEDGER.fields, T.StructField("close_month", T.StringType())]))
 
 
 # Short-hold business-day totals ---------------------------------------------------------------
@@ -119,15 +120,13 @@ def business_day_totals_stream(spark: SparkSession, source: str, out: str, files
         _rerun_days(spark, store, touched_values(days, "business_day"), _short_totals, totals)
 
     run_available(_stream(spark, source, schemas.TRADE_LEDGER, files_per_batch), handle, f"{out}/_checkpoint")
-    return _read_or_empty(spark, totals, ["business_day", "login", "business_group", "total_lots",
-                                          "total_profit_usd", "trade_count"])
+    return _read_or_empty(spark, totals, "business_day date, login bigint, business_group string, "
+                                         "total_lots decimal(28,2), total_profit_usd decimal(28,2), trade_count bigint")
 
 
-def _read_or_empty(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    df = read_if_exists(spark, path)
-    if df is None:
-        raise RuntimeError(f"the stream produced no output at {path}")
-    return df.select(*columns)
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The stream's stored output, or an empty table of that schema when nothing qualified yet."""
+    return sinks.read_stored(spark, path, T.StructType.fromDDL(schema))
 
 
 # Big-win alerts -------------------------------------------------------------------------------
@@ -148,8 +147,8 @@ def big_win_alert_stream(spark: SparkSession, source: str, out: str, files_per_b
         append_new_keys(spark, rows, alerts, ["ticket"], ["close_month"])
 
     run_available(_stream(spark, source, schemas.TRADE_LEDGER, files_per_batch), handle, f"{out}/_checkpoint")
-    return _read_or_empty(spark, alerts, ["ticket", "login", "symbol", "hold_seconds", "profit_usd", "close_time",
-                                          "alerted_at"])
+    return _read_or_empty(spark, alerts, "ticket bigint, login bigint, symbol string, hold_seconds bigint, "
+                                         "profit_usd decimal(18,2), close_time timestamp_ntz, alerted_at timestamp")
 
 
 # Strategy activity ----------------------------------------------------------------------------
@@ -175,7 +174,8 @@ def ea_activity_stream(spark: SparkSession, source: str, out: str, pattern: str
         _rerun_days(spark, store, touched_values(days, "business_day"), _ea_totals, totals)
 
     run_available(_stream(spark, source, schemas.TRADE_LEDGER, files_per_batch), handle, f"{out}/_checkpoint")
-    return _read_or_empty(spark, totals, ["business_day", "login", "total_lots", "total_profit", "trade_count"])
+    return _read_or_empty(spark, totals, "business_day date, login bigint, total_lots decimal(28,2), "
+                                         "total_profit decimal(28,2), trade_count bigint")
 
 
 # Daily cash -----------------------------------------------------------------------------------
@@ -209,8 +209,9 @@ def cash_daily_stream(spark: SparkSession, deposits_source: str, withdrawals_sou
         _rerun_days(spark, store, touched_values(days, "business_day"), _cash_totals, totals)
 
     run_available(moves, handle, f"{out}/_checkpoint")
-    return _read_or_empty(spark, totals, ["business_day", "account_type", "deposits", "withdrawals", "n_deposits",
-                                          "n_withdrawals", "net"])
+    return _read_or_empty(spark, totals, "business_day date, account_type int, deposits decimal(28,2), "
+                                         "withdrawals decimal(28,2), n_deposits bigint, n_withdrawals bigint, "
+                                         "net decimal(28,2)")
 
 
 # Mailed reports -------------------------------------------------------------------------------
@@ -240,10 +241,9 @@ def report_mail_stream(spark: SparkSession, source: str, out: str, subject_keywo
 
 
 def current_report_lines(spark: SparkSession, cands_path: str, lines_path: str) -> DataFrame:
-    cands = read_if_exists(spark, cands_path)
-    lines = read_if_exists(spark, lines_path)
-    if cands is None or lines is None:
-        raise RuntimeError("the report stream produced no output")
+    cands = sinks.read_stored(spark, cands_path, T.StructType.fromDDL(
+        "report_date date, message_id bigint, received_time timestamp_ntz"))
+    lines = sinks.read_stored(spark, lines_path, T.StructType([*schemas.REPORT_LINES.fields, T.StructField("message_id", T.LongType())]))
     newest = mail.newest_per_day(cands)
     return lines.join(newest.select("report_date", "message_id"), ["report_date", "message_id"], "left_semi").select(
         *mail.LINE_COLUMNS)
