@@ -30,9 +30,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        if math.isinf(v):
-            return ("n", v)
-        return ("n", round(v, 9))
+        return ("f", v)
     if isinstance(v, (list, tuple)):
         return ("l", tuple(_norm(x) for x in v))
     if isinstance(v, dt.datetime):
@@ -40,8 +38,28 @@ def _norm(v):
     return ("v", v)
 
 
+def _sort_key(row):
+    # Floats are sorted on a coarse value; equal rows are then compared with a tolerance.
+    return repr(tuple(("f", round(v[1], 3)) if v[0] == "f" and math.isfinite(v[1]) else v for v in row))
+
+
 def normalise(rows):
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_sort_key)
+
+
+def _same(a, b) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if x[0] == "f" and y[0] == "f":
+            if not (x[1] == y[1] or math.isclose(x[1], y[1], rel_tol=1e-9, abs_tol=1e-9)):
+                return False
+        elif x[0] in ("f", "n") and y[0] in ("f", "n"):
+            if not math.isclose(float(x[1]), float(y[1]), rel_tol=1e-9, abs_tol=1e-6):
+                return False
+        elif x != y:
+            return False
+    return True
 
 
 def compare(spark_df, sql: str, data_dir: str, con=None) -> None:
@@ -54,6 +72,6 @@ def compare(spark_df, sql: str, data_dir: str, con=None) -> None:
     got = [tuple(r) for r in spark_df.collect()]
     assert len(got) == len(want), f"row count {len(got)} vs {len(want)}"
     g, w = normalise(got), normalise(want)
-    if g != w:
-        diff = [(a, b) for a, b in zip(g, w) if a != b][:5]
+    diff = [(a, b) for a, b in zip(g, w) if not _same(a, b)][:5]
+    if diff:
         raise AssertionError(f"rows differ, first: {diff}")

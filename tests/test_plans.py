@@ -101,3 +101,22 @@ def test_business_day_totals_ignore_copies(spark):
     twice = trade_ops.business_day_totals(raw.unionByName(raw)).orderBy("business_day", "login", "business_group")
     assert once.collect() == twice.collect()
     assert twice.where(F.col("trade_count") <= 0).count() == 0
+
+
+def test_upsert_laws(spark, tmp_dir):
+    cols = "ticket long, login long, close_time timestamp_ntz, cmd int, symbol string, std_lots decimal(18,2), " \
+           "profit_usd decimal(18,2), synced_at timestamp_ntz"
+    t = datetime(2026, 3, 31, 23, 0)
+    first = [(1, 7, t, 0, "EURUSD", Decimal("1.00"), Decimal("5.00"), datetime(2026, 4, 1)),
+             (2, 7, datetime(2026, 4, 2), 1, "XAUUSD", Decimal("2.00"), Decimal("-1.00"), datetime(2026, 4, 2))]
+    later = [(1, 7, t, 0, "EURUSD", Decimal("1.00"), Decimal("6.00"), datetime(2026, 4, 3)),
+             (3, 8, datetime(2026, 4, 3), 0, "BTCUSD", Decimal("0.50"), Decimal("2.00"), datetime(2026, 4, 3))]
+    a, b = spark.createDataFrame(first, cols), spark.createDataFrame(later, cols)
+    ingest.merge_batch(spark, a, f"{tmp_dir}/x")
+    ingest.merge_batch(spark, b, f"{tmp_dir}/x")
+    once = sorted(tuple(r) for r in ingest.read_merged(spark, f"{tmp_dir}/x").collect())
+    ingest.merge_batch(spark, b, f"{tmp_dir}/x")
+    assert sorted(tuple(r) for r in ingest.read_merged(spark, f"{tmp_dir}/x").collect()) == once
+    ingest.merge_batch(spark, a.unionByName(b), f"{tmp_dir}/y")
+    assert sorted(tuple(r) for r in ingest.read_merged(spark, f"{tmp_dir}/y").collect()) == once
+    assert {r[0]: r[6] for r in once} == {1: Decimal("6.00"), 2: Decimal("-1.00"), 3: Decimal("2.00")}
