@@ -129,11 +129,11 @@ def approx_hold_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10
                       F.col("q")[1].cast("bigint").alias("p90"), F.col("q")[2].cast("bigint").alias("p99"))
 
 
-def approx_daily_distinct_traders(spark: SparkSession, data_dir: str, lg_nom_entries: int = 12) -> DataFrame:
+def approx_daily_distinct_traders(spark: SparkSession, data_dir: str, lg_nom_entries: int = 14) -> DataFrame:
     """Approximate distinct trading accounts per symbol and business day.
 
     A theta sketch per group is exact up to 2^lg_nom_entries distinct logins
-    and estimates beyond (about 1.6% standard error at the default); copies
+    (16384 at the default) and estimates beyond with about 0.8% standard error; copies
     of a row cannot change it, so no de-duplication shuffle is needed.
     """
     trades = trade_ops.market_trades(read_table(spark, data_dir, "trade_ledger", ["login", "symbol", "cmd", "close_time"]))
