@@ -85,14 +85,14 @@ def login_group_totals(short_trades: DataFrame) -> DataFrame:
 
 
 def business_day_totals(trades: DataFrame, min_lots: str = "0.1", max_lots: str = "50",
-                        min_seconds: int = 0, max_seconds: int = 180) -> DataFrame:
-    """Short-hold totals for every 09:00-to-09:00 business day in one pass."""
+                        min_seconds: int = 0, max_seconds: int = 180, day_start_hours: int = 9) -> DataFrame:
+    """Short-hold totals for every business day (09:00 to 09:00 by default) in one pass."""
     selected = distinct_tickets(
         trades.where(short_hold_filter(min_lots, max_lots, min_seconds, max_seconds))
         .select("ticket", "login", "business_group", "std_lots", "profit_usd", "close_time")
     )
     return (
-        selected.withColumn("business_day", business_day(F.col("close_time")))
+        selected.withColumn("business_day", business_day(F.col("close_time"), day_start_hours))
         .groupBy("business_day", "login", "business_group")
         .agg(
             F.sum("std_lots").cast("decimal(28,2)").alias("total_lots"),
