@@ -47,8 +47,19 @@ def _stream(spark: SparkSession, source: str, schema, files_per_batch: int) -> D
 
 
 def run_available(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Process everything that has arrived, batch by batch, then stop."""
-    query = (df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    """Process everything that has arrived, batch by batch, then stop.
+
+    Each micro-batch is read several times by its handler, so it is persisted
+    for the length of the handler and released afterwards.
+    """
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    query = (df.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -93,7 +104,8 @@ def trade_ingest_stream(spark: SparkSession, source: str, out: str, files_per_ba
         append_new_keys(spark, bad, quarantine, ["ticket"], ["close_month"])
 
     run_available(_stream(spark, source, schemas.TRADE_LEDGER, files_per_batch), handle, f"{out}/_checkpoint")
-    return sinks.read_stored(spark, table, T.StructType([*schemas.TRADE_LEDGER.fields, T.StructField("close_month", T.StringType())]))
+    stored = T.StructType([*schemas.TRADE_LEDGER.fields, T.StructField("close_month", T.StringType())])
+    return sinks.read_stored(spark, table, stored)
 
 
 # Short-hold business-day totals ---------------------------------------------------------------
@@ -243,7 +255,8 @@ def report_mail_stream(spark: SparkSession, source: str, out: str, subject_keywo
 def current_report_lines(spark: SparkSession, cands_path: str, lines_path: str) -> DataFrame:
     cands = sinks.read_stored(spark, cands_path, T.StructType.fromDDL(
         "report_date date, message_id bigint, received_time timestamp_ntz"))
-    lines = sinks.read_stored(spark, lines_path, T.StructType([*schemas.REPORT_LINES.fields, T.StructField("message_id", T.LongType())]))
+    line_schema = T.StructType([*schemas.REPORT_LINES.fields, T.StructField("message_id", T.LongType())])
+    lines = sinks.read_stored(spark, lines_path, line_schema)
     newest = mail.newest_per_day(cands)
     return lines.join(newest.select("report_date", "message_id"), ["report_date", "message_id"], "left_semi").select(
         *mail.LINE_COLUMNS)
