@@ -44,8 +44,9 @@ def bar_levels(bars: DataFrame) -> DataFrame:
     hourly = bars.groupBy("symbol", _hour(F.col("bar_time")).alias("t")).agg(
         F.min("low").alias("low"), F.max("high").alias("high"), F.count(F.lit(1)).alias("n"))
     hour = hourly.select(F.lit(HOUR).alias("level"), "symbol", _day(F.col("t")).alias("bucket"), "t", "low", "high", "n")
-    daily = bars.groupBy("symbol", _day(F.col("bar_time")).alias("t")).agg(
-        F.min("low").alias("low"), F.max("high").alias("high"), F.count(F.lit(1)).alias("n"))
+    # Days roll up from hours, so the minute bars are aggregated only once.
+    daily = hourly.groupBy("symbol", _day(F.col("t")).alias("t")).agg(
+        F.min("low").alias("low"), F.max("high").alias("high"), F.sum("n").alias("n"))
     day = daily.select(F.lit(DAY).alias("level"), "symbol", F.col("t").alias("bucket"), "t", "low", "high", "n")
     return minute.unionByName(hour).unionByName(day)
 
