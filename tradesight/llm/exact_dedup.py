@@ -39,7 +39,8 @@ def directory(keys: DataFrame, bucket_rows: int = BUCKET_ROWS, max_depth: int =
     levels = slots.select("slot", "n", F.explode(F.sequence(F.lit(0), F.lit(max_depth))).alias("depth"))
     levels = levels.withColumn("prefix", F.expr(f"shiftright(slot, {max_depth} - depth)"))
     fill = levels.groupBy("depth", "prefix").agg(F.sum("n").alias("filled"))
-    fits = levels.join(fill, ["depth", "prefix"]).where((F.col("filled") <= bucket_rows) | (F.col("depth") == max_depth))
+    # The directory's size is bounded by max_depth, so its fill levels can go to every task.
+    fits = levels.join(F.broadcast(fill), ["depth", "prefix"]).where((F.col("filled") <= bucket_rows) | (F.col("depth") == max_depth))
     depths = fits.groupBy("slot").agg(F.min("depth").alias("depth"))
     # A bucket is named by its first slot.
     return depths.withColumn("bucket", F.expr(
