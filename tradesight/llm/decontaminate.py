@@ -3,7 +3,8 @@
 The test items form a BM25 inverted index; every passage of every document is a
 query against it. An item is retrieved when the passage reaches ``min_score`` of
 the item's own score against itself. Passages are long enough, and overlap
-enough, that each item fits whole into one of them.
+enough, that each item fits whole into one of them; items of different length
+classes get passages of their own.
 
 Block-max WAND keeps this cheap. Posting lists are sorted by item and cut into
 blocks that know their largest score. A first pass adds up, for each passage,
@@ -25,8 +26,10 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -37,11 +40,12 @@ from tradesight.llm.common import quoted, table, whole_text
 from tradesight.session import ship_package
 
 K1, B = 1.2, 0.75
-MIN_SCORE, MIN_OVERLAP, MIN_ANSWER = 0.5, 0.8, 0.5
+MIN_SCORE, MIN_OVERLAP, MIN_ANSWER = 0.7, 0.8, 0.5
 SHINGLE_WORDS = 5
 BLOCK_POSTINGS = 64
-SHARD_ITEMS = 20_000
-LEAST_PASSAGE = 64
+BLOCKS_AT_ONCE = 32
+SHARD_ITEMS = 5000
+LEAST_STEP = 8
 _WORD = re.compile(r"\w+")
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n+")
 LEAK = "array<struct<item_id:long,score:double,question_overlap:double,answer_overlap:double>>"
@@ -76,38 +80,30 @@ class Postings:
     most: float
 
 
-class ItemIndex:
-    """BM25 index of some test items, searched with block-max WAND."""
+class LengthClass:
+    """The postings of items of similar length, and the passages that suit them.
 
-    def __init__(self, item_ids: list[int], texts: list[str], n_items: int, mean_words: float, document_counts: dict[str, int],
-                 min_score: float = MIN_SCORE, min_overlap: float = MIN_OVERLAP, min_answer: float = MIN_ANSWER):
-        self.item_ids, self.min_score, self.min_overlap, self.min_answer = item_ids, min_score, min_overlap, min_answer
-        self.words: dict[str, int] = {}
-        lists: list[list[tuple[int, float]]] = []
-        self.questions, self.answers, self.wholes = [], [], []
-        longest = 1
-        for item, text in enumerate(texts):
-            words = words_of(text)
-            longest = max(longest, len(words))
-            numbers = [self.words.setdefault(w, len(self.words)) for w in words]
-            lists.extend([] for _ in range(len(self.words) - len(lists)))
-            scores = {}
-            for word in set(words):
-                n = document_counts[word]
-                tf = words.count(word)
-                idf = np.log1p((n_items - n + 0.5) / (n + 0.5))
-                scores[word] = idf * tf * (K1 + 1) / (tf + K1 * (1 - B + B * len(words) / mean_words))
-            own = sum(scores.values())
-            for word, score in scores.items():
-                lists[self.words[word]].append((item, float(score / own)))
-            question, answer = question_and_answer(text)
-            self.wholes.append(shingles(numbers))
-            self.questions.append(shingles([self.words[w] for w in question]))
-            self.answers.append({self.words[w] for w in answer})
-        self.postings = [self._blocks(x) for x in lists]
-        # Entry -1 is for words that no item has.
-        self.most = np.array([*(p.most for p in self.postings), 0.0])
-        self.step = max(longest, LEAST_PASSAGE)
+    A passage is two steps long, and a step is as long as the longest item, so
+    every item fits whole into one. Short items thus meet short passages, whose
+    words can't add up to much by chance.
+    """
+
+    def __init__(self, step: int, shares: dict[int, dict[int, float]], n_words: int):
+        """``shares``: by item, what share of its own score each of its words gives."""
+        lists: dict[int, list[tuple[int, float]]] = {}
+        for item in sorted(shares):
+            for word, share in shares[item].items():
+                lists.setdefault(word, []).append((item, share))
+        self.step, self.end = step, max(shares) + 1
+        self.postings = {word: self._blocks(pairs) for word, pairs in lists.items()}
+        self.most = np.zeros(n_words + 1)  # the last entry, also reached as -1, is for words that no item has
+        spread = -(-len(shares) // BLOCKS_AT_ONCE)
+        self.block_most = np.zeros((n_words + 1, -(-len(shares) // spread)), np.float32)
+        for place, item in enumerate(sorted(shares)):
+            words = list(shares[item])
+            self.most[words] = np.maximum(self.most[words], list(shares[item].values()))
+            block = self.block_most[:, place // spread]
+            block[words] = np.maximum(block[words], list(shares[item].values()))
 
     @staticmethod
     def _blocks(pairs: list[tuple[int, float]]) -> Postings:
@@ -116,12 +112,29 @@ class ItemIndex:
         return Postings(items, shares, [items[min(c + BLOCK_POSTINGS, len(items)) - 1] for c in cuts],
                         [max(shares[c:c + BLOCK_POSTINGS]) for c in cuts], max(shares))
 
-    def retrieve(self, words: set[int]) -> list[tuple[int, float]]:
-        """All items that score at least ``min_score`` for these words."""
-        found, least = [], self.min_score - 1e-9
-        cursors = [[p.items[0], 0, p] for p in (self.postings[w] for w in words)]
+    def passages(self, numbers: np.ndarray, min_score: float) -> Iterator[tuple[list[int], set[int]]]:
+        """The passages whose words could lift some item to the threshold, with those words."""
+        least = min_score - 1e-5
+        most = self.most[numbers]
+        sums = np.add.reduceat(most, np.arange(0, len(numbers), self.step))
+        if (sums + np.r_[sums[1:], 0]).max() < least:
+            return
+        # The same by blocks of items, with each step's distinct words.
+        places = np.flatnonzero(most)
+        steps, words = np.divmod(np.unique(places // self.step * len(self.most) + numbers[places]), len(self.most))
+        used, starts = np.unique(steps, return_index=True)
+        by_block = np.zeros((len(sums) + 1, self.block_most.shape[1]), np.float32)
+        by_block[used] = np.add.reduceat(self.block_most[words], starts, axis=0)
+        for k in np.flatnonzero((by_block[:-1] + by_block[1:]).max(axis=1) >= least):
+            passage = numbers[k * self.step:(k + 2) * self.step].tolist()
+            yield passage, set(passage) - {-1}
+
+    def retrieve(self, words: set[int], min_score: float) -> list[tuple[int, float]]:
+        """All items that score at least ``min_score`` for these words, by block-max WAND."""
+        found, least = [], min_score - 1e-9
+        cursors = [[p.items[0], 0, p] for p in map(self.postings.get, words) if p]
         while cursors:
-            cursors.sort(key=lambda c: c[0])
+            cursors.sort(key=itemgetter(0))
             bound, pivot = 0.0, -1
             for k, (_, _, p) in enumerate(cursors):
                 bound += p.most
@@ -133,7 +146,7 @@ class ItemIndex:
             item = cursors[pivot][0]
             while pivot + 1 < len(cursors) and cursors[pivot + 1][0] == item:
                 pivot += 1
-            bound, skip_to = 0.0, cursors[pivot + 1][0] if pivot + 1 < len(cursors) else len(self.item_ids)
+            bound, skip_to = 0.0, cursors[pivot + 1][0] if pivot + 1 < len(cursors) else self.end
             for _, _, p in cursors[:pivot + 1]:
                 block = bisect_left(p.block_ends, item)
                 if block < len(p.block_ends):
@@ -150,43 +163,68 @@ class ItemIndex:
                 skip_to = item + 1
             skip_to = max(skip_to, item + 1)
             left = []
-            for cursor in cursors[:pivot + 1]:
-                at = bisect_left(cursor[2].items, skip_to, cursor[1])
-                if at < len(cursor[2].items):
-                    left.append([cursor[2].items[at], at, cursor[2]])
+            for _, at, p in cursors[:pivot + 1]:
+                at = bisect_left(p.items, skip_to, at)
+                if at < len(p.items):
+                    left.append([p.items[at], at, p])
             cursors = left + cursors[pivot + 1:]
         return found
 
+
+class ItemIndex:
+    """BM25 index of some test items, searched with block-max WAND."""
+
+    def __init__(self, item_ids: list[int], texts: list[str], n_items: int, mean_words: float, document_counts: dict[str, int],
+                 min_score: float = MIN_SCORE, min_overlap: float = MIN_OVERLAP, min_answer: float = MIN_ANSWER):
+        self.item_ids, self.min_score, self.min_overlap, self.min_answer = item_ids, min_score, min_overlap, min_answer
+        by_length: dict[int, list[int]] = {}
+        self.words: dict[str, int] = {}
+        self.questions, self.answers, self.wholes = [], [], []
+        shares: list[dict[int, float]] = []
+        for item, text in enumerate(texts):
+            words = words_of(text)
+            numbers = [self.words.setdefault(w, len(self.words)) for w in words]
+            by_length.setdefault(max(LEAST_STEP, 1 << (len(words) - 1).bit_length()), []).append(item)
+            scores = {}
+            for word in set(words):
+                n = document_counts[word]
+                tf = words.count(word)
+                idf = np.log1p((n_items - n + 0.5) / (n + 0.5))
+                scores[word] = idf * tf * (K1 + 1) / (tf + K1 * (1 - B + B * len(words) / mean_words))
+            own = sum(scores.values())
+            shares.append({self.words[word]: float(score / own) for word, score in scores.items()})
+            question, answer = question_and_answer(text)
+            self.wholes.append(shingles(numbers))
+            self.questions.append(shingles([self.words[w] for w in question]))
+            self.answers.append({self.words[w] for w in answer})
+        self.parts = [LengthClass(step, {item: shares[item] for item in items}, len(self.words)) for step, items in sorted(by_length.items())]
+
     def leaks(self, text: str) -> list[dict]:
         """The test items that this text holds, each with its best passage's figures."""
         words = words_of(text)
         numbers = np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))
-        if not len(numbers) or not self.postings:
-            return []
-        # Two steps make a passage, so any run of up to a step's length lies whole in one.
-        starts = np.arange(0, len(numbers), self.step)
-        sums = np.add.reduceat(self.most[numbers], starts)
         found: dict[int, tuple] = {}
-        for k in np.flatnonzero(sums + np.r_[sums[1:], 0] >= self.min_score - 1e-9):
-            passage = numbers[starts[k]:starts[k] + 2 * self.step].tolist()
-            known = set(passage) - {-1}
-            if self.most[list(known)].sum() < self.min_score - 1e-9:
-                continue
-            seen: dict[int, set] = {}
-            for item, score in self.retrieve(known):
-                size = min(SHINGLE_WORDS, len(next(iter(self.wholes[item]))))
-                short = min(SHINGLE_WORDS, len(next(iter(self.questions[item]))))
-                for n in (size, short):
-                    if n not in seen:
-                        seen[n] = shingles(passage, n)
-                whole = len(self.wholes[item] & seen[size]) / len(self.wholes[item])
-                question = len(self.questions[item] & seen[short]) / len(self.questions[item])
-                answer = len(self.answers[item] & known) / len(self.answers[item])
-                if min(whole, question) >= self.min_overlap and answer >= self.min_answer:
-                    found[item] = max(found.get(item, (0.0,)), (score, question, answer))
+        for part in self.parts if len(numbers) else ():
+            for passage, known in part.passages(numbers, self.min_score):
+                self._verify(passage, known, part.retrieve(known, self.min_score), found)
         return [dict(zip(("item_id", "score", "question_overlap", "answer_overlap"), (self.item_ids[i], *x), strict=True))
                 for i, x in sorted(found.items())]
 
+    def _verify(self, passage: list[int], known: set[int], retrieved: list[tuple[int, float]], found: dict[int, tuple]) -> None:
+        """Keep the retrieved items whose question and answer are in the passage."""
+        seen: dict[int, set] = {}
+        for item, score in retrieved:
+            size = min(SHINGLE_WORDS, len(next(iter(self.wholes[item]))))
+            short = min(SHINGLE_WORDS, len(next(iter(self.questions[item]))))
+            for n in (size, short):
+                if n not in seen:
+                    seen[n] = shingles(passage, n)
+            whole = len(self.wholes[item] & seen[size]) / len(self.wholes[item])
+            question = len(self.questions[item] & seen[short]) / len(self.questions[item])
+            answer = len(self.answers[item] & known) / len(self.answers[item])
+            if min(whole, question) >= self.min_overlap and answer >= self.min_answer:
+                found[item] = max(found.get(item, (0.0,)), (score, question, answer))
+
 
 def item_indexes(items: DataFrame, shard_items: int = SHARD_ITEMS, **limits: float) -> list[ItemIndex]:
     """The index over all test items, in shards. Items without words can't be found and are left out.
