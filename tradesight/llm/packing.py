@@ -15,8 +15,9 @@ from __future__ import annotations
 import os
 from bisect import bisect_left, insort
 from functools import lru_cache
+from struct import pack as pack_bytes
+from unicodedata import is_normalized
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,18 +28,36 @@ from tradesight.session import ship_package, stage
 
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
-GROUP_PIECES = 20_000
+GROUP_PIECES = 10_000
+MOST_TASKS = 10_000
 FULL_SHARE = 0.995
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 TOKENIZER = "word_bpe_49k.json"
 
 
+def as_bytes(ids: list[int]) -> bytes:
+    return pack_bytes(f"<{len(ids)}I", *ids)
+
+
+class _Letters(dict):
+    """How the tokenizer's splitter writes each letter, by code point, as ``str.translate`` wants it."""
+
+    def __init__(self, splitter):
+        super().__init__()
+        self.splitter = splitter
+
+    def __missing__(self, code: int) -> str:
+        self[code] = "".join(part for part, _ in self.splitter.pre_tokenize_str(chr(code)))
+        return self[code]
+
+
 class WordTokens(dict):
     """Token ids (little-endian, 32 bits each) of text between blanks, kept for what was met, up to a bound.
 
-    For tokenizers whose words never reach across white space. Each new word runs
-    through the tokenizer's own normaliser, splitter and model, without the
-    bookkeeping of a full encoding.
+    For tokenizers that ignore case and white space, and whose splitter keeps a run
+    of letters in one part. Such runs go straight to the tokenizer's model; other
+    text passes its normaliser and splitter first. Either way is far quicker than a
+    full encoding, and gives the same ids.
     """
 
     def __init__(self, path: str):
@@ -47,25 +66,28 @@ class WordTokens(dict):
         super().__init__()
         self.whole = Tokenizer.from_file(path)
         self.special = [t.content for t in self.whole.get_added_tokens_decoder().values()]
-        self.parts: dict[str, bytes] = {}
+        self.letters = _Letters(self.whole.pre_tokenizer)
 
     def __missing__(self, word: str) -> bytes:
-        if any(s in word for s in self.special):
-            ids = np.array(self.whole.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        else:
-            clean = self.whole.normalizer.normalize_str(word) if word else ""
-            ids = b"".join([self._part(p) for p, _ in self.whole.pre_tokenizer.pre_tokenize_str(clean)])
+        ids = self._ids(word)
         if len(self) < CACHED_WORDS:
             self[word] = ids
         return ids
 
-    def _part(self, part: str) -> bytes:
-        ids = self.parts.get(part)
-        if ids is None:
-            ids = np.array([t.id for t in self.whole.model.tokenize(part)], "<u4").tobytes()
-            if len(self.parts) < CACHED_WORDS:
-                self.parts[part] = ids
-        return ids
+    def _ids(self, word: str) -> bytes:
+        if word.isalpha() and "Σ" not in word and is_normalized("NFC", word):  # the one letter whose lower case depends on its place
+            lower = word.lower()
+            return self[lower] if lower != word else self._model_ids(word.translate(self.letters))
+        stem = word.rstrip(".,;:!?")
+        if stem.isalpha():  # a part with letters always ends where they do
+            return self[stem] + self[word[len(stem):]]
+        if any(s in word for s in self.special):
+            return as_bytes(self.whole.encode(word, add_special_tokens=False).ids)
+        clean = self.whole.normalizer.normalize_str(word) if word else ""
+        return b"".join([self._model_ids(part) for part, _ in self.whole.pre_tokenizer.pre_tokenize_str(clean)])
+
+    def _model_ids(self, part: str) -> bytes:
+        return as_bytes([t.id for t in self.whole.model.tokenize(part)])
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
@@ -79,7 +101,7 @@ def word_tokens(path: str) -> WordTokens:
 
 def token_ids(text: Column, tokenizer_file: str, end_token: int = END_TOKEN) -> Column:
     """The ids of a text column and the end token, as binary: 32-bit little-endian numbers."""
-    end = np.array([end_token], "<u4").tobytes()
+    end = as_bytes([end_token])
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
@@ -123,7 +145,7 @@ def best_fit(lengths: list[int], room: int) -> list[list[int]]:
 
 
 def improve(bins: list[list[int]], lengths: list[int], room: int, max_passes: int = 50) -> list[list[int]]:
-    """Local search over underfull bins; returns the bins that are left, none empty.
+    """Local search over underfull bins (below ``FULL_SHARE``); returns the bins that are left, none empty.
 
     Each step takes one bin ``a`` and an emptier one ``b`` and gives ``a`` more
     tokens, within its gap: a piece of ``b``, or a longer piece or two pieces of
@@ -132,7 +154,7 @@ def improve(bins: list[list[int]], lengths: list[int], room: int, max_passes: in
     """
     fill = [sum(lengths[p] for p in b) for b in bins]
     for _ in range(max_passes):
-        order = sorted((k for k in range(len(bins)) if 0 < fill[k] < room), key=fill.__getitem__, reverse=True)
+        order = sorted((k for k in range(len(bins)) if 0 < fill[k] < FULL_SHARE * room), key=fill.__getitem__, reverse=True)
         changed = False
         for rank, a in enumerate(order):
             for b in reversed(order[rank + 1:]):
@@ -199,7 +221,7 @@ def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, group_pieces
     while count:
         groups = -(-count // group_pieces)
         dealt = left.withColumn("group", F.expr(f"pmod(xxhash64(piece_id, {len(done)}), {groups})"))
-        packed = stage(dealt.groupBy("group").applyInPandas(lambda rows: _packed(rows, sequence_tokens), layout))
+        packed = stage(dealt.repartition(min(groups, MOST_TASKS), "group").groupBy("group").applyInPandas(lambda rows: _packed(rows, sequence_tokens), layout))
         underfull = F.col("fill") < int(FULL_SHARE * sequence_tokens)
         more = packed.where(underfull).count() if groups > 1 else 0
         closed = packed if groups == 1 or more >= count else packed.where(~underfull)
