@@ -79,7 +79,7 @@ class WordTokens(dict):
             lower = word.lower()
             return self[lower] if lower != word else self._model_ids(word.translate(self.letters))
         stem = word.rstrip(".,;:!?")
-        if stem.isalpha():  # a part with letters always ends where they do
+        if stem != word and stem.isalpha():  # a part with letters always ends where they do
             return self[stem] + self[word[len(stem):]]
         if any(s in word for s in self.special):
             return as_bytes(self.whole.encode(word, add_special_tokens=False).ids)
