@@ -40,6 +40,8 @@ from tradesight.sources.tables import month_key
 RULES = ScalpingRules()
 STRATEGY = StrategyWindow()
 MAIL = MailFilter()
+# A backlog is worked off in few batches; each re-reads the stored keys of the days it touches.
+FILES_PER_BATCH = 64
 
 
 def _stream(spark: SparkSession, source: str, schema, files_per_batch: int) -> DataFrame:
@@ -94,7 +96,7 @@ def _rerun_days(spark: SparkSession, store: str, days: list, compute: Callable[[
 
 # Trade ingest -------------------------------------------------------------------------------
 
-def trade_ingest_stream(spark: SparkSession, source: str, out: str, files_per_batch: int = 1) -> DataFrame:
+def trade_ingest_stream(spark: SparkSession, source: str, out: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Keep the clean month-partitioned trade table current; bad rows go to quarantine with a reason."""
     table, quarantine = f"{out}/trades", f"{out}/quarantine"
 
@@ -117,7 +119,7 @@ def _short_totals(rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("trade_count"))
 
 
-def business_day_totals_stream(spark: SparkSession, source: str, out: str, files_per_batch: int = 1,
+def business_day_totals_stream(spark: SparkSession, source: str, out: str, files_per_batch: int = FILES_PER_BATCH,
                                allowance: timedelta = timedelta(days=2)) -> DataFrame:
     """Short-hold totals per business day, login and group, kept current as trades arrive."""
     store, totals = f"{out}/short_trades", f"{out}/totals"
@@ -127,9 +129,9 @@ def business_day_totals_stream(spark: SparkSession, source: str, out: str, files
             "ticket", "login", "business_group", "std_lots", "profit_usd",
             business_day(F.col("close_time")).alias("business_day"))
         fresh = append_new_keys(spark, rows, store, ["ticket"], ["business_day"])
-        days = fresh.select("business_day").distinct()
-        _log_late(spark, days, out, batch_id, allowance)
-        _rerun_days(spark, store, touched_values(days, "business_day"), _short_totals, totals)
+        _log_late(spark, fresh.select("business_day").distinct(), out, batch_id, allowance)
+        # All days of the batch, not only those of new rows: a replayed batch may have stored its rows but not its totals.
+        _rerun_days(spark, store, touched_values(rows, "business_day"), _short_totals, totals)
 
     run_available(_stream(spark, source, schemas.TRADE_LEDGER, files_per_batch), handle, f"{out}/_checkpoint")
     return _read_or_empty(spark, totals, "business_day date, login bigint, business_group string, "
@@ -143,15 +145,14 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 # Big-win alerts -------------------------------------------------------------------------------
 
-def big_win_alert_stream(spark: SparkSession, source: str, out: str, files_per_batch: int = 1) -> DataFrame:
+def big_win_alert_stream(spark: SparkSession, source: str, out: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """One alert per quick big-win trade (held under a minute, profit above the threshold)."""
     alerts = f"{out}/alerts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         hold = hold_seconds(F.col("open_time"), F.col("close_time"))
-        diff = F.timestamp_diff("SECOND", F.col("open_time"), F.col("close_time"))
         hits = batch.where(
-            F.col("cmd").isin(0, 1) & F.col("open_time").isNotNull() & (diff >= 0) & (diff < RULES.scalp_seconds)
+            F.col("cmd").isin(0, 1) & (F.col("open_time") <= F.col("close_time")) & (hold < RULES.scalp_seconds)
             & (F.col("profit_usd") > big_win_threshold(cent_symbol(F.col("symbol")))))
         rows = hits.select("ticket", "login", "symbol", hold.alias("hold_seconds"), "profit_usd", "close_time",
                            F.current_timestamp().alias("alerted_at"),
@@ -173,7 +174,7 @@ def _ea_totals(rows: DataFrame) -> DataFrame:
 
 
 def ea_activity_stream(spark: SparkSession, source: str, out: str, pattern: str = STRATEGY.pattern,
-                       files_per_batch: int = 1, allowance: timedelta = timedelta(days=2)) -> DataFrame:
+                       files_per_batch: int = FILES_PER_BATCH, allowance: timedelta = timedelta(days=2)) -> DataFrame:
     """Running lots, profit and trades of the strategy's accounts per business day."""
     store, totals = f"{out}/ea_trades", f"{out}/totals"
 
@@ -181,9 +182,9 @@ def ea_activity_stream(spark: SparkSession, source: str, out: str, pattern: str
         rows = batch.where(like(F.col("comment"), pattern)).select(
             "ticket", "login", "lots", "profit_usd", business_day(F.col("close_time")).alias("business_day"))
         fresh = append_new_keys(spark, rows, store, ["ticket"], ["business_day"])
-        days = fresh.select("business_day").distinct()
-        _log_late(spark, days, out, batch_id, allowance)
-        _rerun_days(spark, store, touched_values(days, "business_day"), _ea_totals, totals)
+        _log_late(spark, fresh.select("business_day").distinct(), out, batch_id, allowance)
+        # All days of the batch, not only those of new rows: a replayed batch may have stored its rows but not its totals.
+        _rerun_days(spark, store, touched_values(rows, "business_day"), _ea_totals, totals)
 
     run_available(_stream(spark, source, schemas.TRADE_LEDGER, files_per_batch), handle, f"{out}/_checkpoint")
     return _read_or_empty(spark, totals, "business_day date, login bigint, total_lots decimal(28,2), "
@@ -204,7 +205,7 @@ def _cash_totals(rows: DataFrame) -> DataFrame:
 
 
 def cash_daily_stream(spark: SparkSession, deposits_source: str, withdrawals_source: str, out: str,
-                      files_per_batch: int = 1, allowance: timedelta = timedelta(days=2)) -> DataFrame:
+                      files_per_batch: int = FILES_PER_BATCH, allowance: timedelta = timedelta(days=2)) -> DataFrame:
     """Daily completed deposits and withdrawals per account type, from two streams at once."""
     store, totals = f"{out}/movements", f"{out}/totals"
     dep = _stream(spark, deposits_source, schemas.CASH_DEPOSITS, files_per_batch)
@@ -216,9 +217,9 @@ def cash_daily_stream(spark: SparkSession, deposits_source: str, withdrawals_sou
             "direction", "movement_id", "account_type", "usd_amount",
             business_day(F.col("completion_time")).alias("business_day"))
         fresh = append_new_keys(spark, rows, store, ["direction", "movement_id"], ["business_day"])
-        days = fresh.select("business_day").distinct()
-        _log_late(spark, days, out, batch_id, allowance)
-        _rerun_days(spark, store, touched_values(days, "business_day"), _cash_totals, totals)
+        _log_late(spark, fresh.select("business_day").distinct(), out, batch_id, allowance)
+        # All days of the batch, not only those of new rows: a replayed batch may have stored its rows but not its totals.
+        _rerun_days(spark, store, touched_values(rows, "business_day"), _cash_totals, totals)
 
     run_available(moves, handle, f"{out}/_checkpoint")
     return _read_or_empty(spark, totals, "business_day date, account_type int, deposits decimal(28,2), "
@@ -229,7 +230,7 @@ def cash_daily_stream(spark: SparkSession, deposits_source: str, withdrawals_sou
 # Mailed reports -------------------------------------------------------------------------------
 
 def report_mail_stream(spark: SparkSession, source: str, out: str, subject_keyword: str = MAIL.subject_keyword,
-                       sender: str = MAIL.sender, suffix: str = ".csv", files_per_batch: int = 1) -> DataFrame:
+                       sender: str = MAIL.sender, suffix: str = ".csv", files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Report lines per day as mails arrive; a later qualifying mail of a day replaces its lines.
 
     Every qualifying mail is recorded with its lines (keyed by message id);
