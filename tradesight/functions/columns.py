@@ -31,10 +31,21 @@ def like(col: Column, pattern: str, ignore_case: bool = True) -> Column:
     return F.coalesce(matched, F.lit(False))
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """End minus start in seconds, with microseconds, as a decimal.
+
+    Zone-free times are subtracted as they stand, so the session's time zone and
+    its clock changes play no part (``timestamp_diff`` would go through them).
+    """
+    gap = end - start
+    part = lambda unit: F.extract(F.lit(unit), gap)
+    return (part("DAY").cast("bigint") * 86400 + part("HOUR") * 3600 + part("MINUTE") * 60 + part("SECOND")).cast("decimal(20,6)")
+
+
 def hold_seconds(open_time: Column, close_time: Column) -> Column:
     """Close minus open in whole seconds; negative or missing becomes 0."""
-    diff = F.timestamp_diff("SECOND", open_time, close_time)
-    return F.greatest(F.coalesce(diff, F.lit(0)), F.lit(0)).cast("bigint")
+    diff = seconds_between(open_time, close_time).cast("bigint")
+    return F.greatest(F.coalesce(diff, F.lit(0).cast("bigint")), F.lit(0).cast("bigint"))
 
 
 def signed_share(numerator: Column, denominator: Column) -> Column:

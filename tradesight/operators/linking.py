@@ -16,13 +16,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradesight.functions.columns import seconds_between
 from tradesight.session import stage
 
 _EPOCH = datetime(1970, 1, 1)
 
 
 def _micros(ts) -> F.Column:
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH), ts)
+    return (seconds_between(F.lit(_EPOCH), ts) * 1_000_000).cast("bigint")
 
 
 def link_edges(trades: DataFrame, min_pairs: int = 5, max_gap_seconds: int = 2) -> DataFrame:

@@ -20,11 +20,11 @@ MINUTE, HOUR, DAY = 0, 1, 2
 
 
 def _hour(ts: Column) -> Column:
-    return F.date_trunc("hour", ts).cast("timestamp_ntz")
+    return _day(ts) + F.make_interval(hours=F.hour(ts))
 
 
 def _day(ts: Column) -> Column:
-    return F.date_trunc("day", ts).cast("timestamp_ntz")
+    return ts.cast("date").cast("timestamp_ntz")
 
 
 def _ceil(ts: Column, trunc) -> Column:
