@@ -21,8 +21,10 @@ from tradesight.sources import sinks
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if sinks.nothing_stored(error):
+            return None
+        raise
 
 
 def touched_values(df: DataFrame, column: str) -> list:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tradesight.operators import ranking
 from tradesight.operators import trades as trade_ops
 from tradesight.params import DailyWindow
-from tradesight.session import run_dir
+from tradesight.session import run_dir, stage
 from tradesight.sources import sinks
 from tradesight.sources.tables import read_table
 
@@ -75,10 +75,10 @@ def daily_leaderboards_backfill(spark: SparkSession, data_dir: str, n: int = DEF
     overwrite, so a rerun replaces only the days it computed.
     """
     totals = business_day_totals(spark, data_dir)
-    boards = backfill_boards(totals, n)
+    boards = stage(backfill_boards(totals, n))
     path = out_path or f"{run_dir(spark, 'daily_leaderboards_backfill')}/boards"
     sinks.sink_report(boards, path, partition_by=["business_day"])
-    return sinks.read_stored(spark, path, boards.schema)
+    return boards
 
 
 _SHORT_SQL = """

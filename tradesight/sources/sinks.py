@@ -37,6 +37,16 @@ def append_report(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.parquet(path)
 
 
+def nothing_stored(error: AnalysisException) -> bool:
+    """True when a read failed because nothing was ever written there."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def sink_partition(df: DataFrame, path: str, column: str, value: object) -> None:
+    """Store ``df`` as the whole of one partition, replacing what it held, also when ``df`` is empty."""
+    df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+
+
 def read_stored(spark, path: str, schema) -> DataFrame:
     """Read back a stored table with the schema it was written with.
 
@@ -45,6 +55,7 @@ def read_stored(spark, path: str, schema) -> DataFrame:
     """
     try:
         return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-    except AnalysisException:
-        # Nothing was ever written there (the input was empty).
-        return spark.createDataFrame([], schema)
+    except AnalysisException as error:
+        if nothing_stored(error):
+            return spark.createDataFrame([], schema)
+        raise
