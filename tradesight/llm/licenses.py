@@ -126,15 +126,17 @@ class LicenceModel:
 def find_licences(docs: DataFrame, sample_paragraphs: int = SAMPLE_PARAGRAPHS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, notices)`` for every row; ``notices`` lists paragraph number, family, probability and shared words.
 
-    At most ``sample_paragraphs`` distinct paragraphs (those with the smallest
-    hashes) teach the unknown class; every paragraph of every document is judged.
+    At most ``sample_paragraphs`` distinct paragraphs, picked by hash, teach the
+    unknown class; every paragraph of every document is judged.
     Null and empty texts have no notices. Other columns are ignored.
     """
     ship_package(docs.sparkSession)
     text = whole_text(quoted(docs, text_col))
     paragraphs = docs.select(F.explode(F.split(text, "\n")).alias("paragraph")).where(F.length("paragraph").between(1, 2000))
-    sample = paragraphs.withColumn("order", F.xxhash64("paragraph")).groupBy("order").agg(F.first("paragraph").alias("paragraph")).orderBy("order").limit(sample_paragraphs)
-    model = LicenceModel([r[0] for r in sample.select("paragraph").collect()])
+    # One in so many by hash, so that only about the sample itself leaves the tasks.
+    one_in = max(1, paragraphs.count() // sample_paragraphs)
+    sample = paragraphs.where(F.pmod(F.xxhash64("paragraph"), F.lit(one_in)) == 0).distinct().orderBy("paragraph").limit(sample_paragraphs)
+    model = LicenceModel([r[0] for r in sample.collect()])
 
     @F.arrow_udf(FOUND)
     def search(texts: pa.Array) -> pa.Array:
