@@ -17,6 +17,7 @@ from tradesight.llm.url_filter import url_host
 
 MAX_SHARE = 0.1
 MIN_PAGES = 3
+HOST_SHARES = 32
 _UNSEEN = r"(?is)<(script|style|noscript|template)\b[^>]*+>.*?</\1\s*>|<!--.*?-->"
 _BREAKS = r"(?i)<(?:/?(?:p|div|li|ul|ol|nav|h[1-6]|tr|td|th|table|article|section|header|footer|aside|main|title|head|body|html|a|form|pre|blockquote)\b[^>]*+|br\b[^>]*+|!doctype[^>]*+)>"
 _TAGS = r"<[^>]*+>"
@@ -50,7 +51,10 @@ def drop_site_lines(pages: DataFrame, max_share: float = MAX_SHARE, min_pages: i
                        html_lines(whole_text(quoted(pages, "html"))).alias("lines"))
     listed = site_boilerplate(cut, max_share, min_pages)
     kept = F.filter("lines", lambda x: ~F.array_contains("boilerplate", F.xxhash64(x)))
-    cleaned = cut.join(listed, "host", "left").withColumn("kept", F.when(F.col("boilerplate").isNull(), F.col("lines")).otherwise(kept))
+    # A host may have a large share of all pages: its pages go to several tasks, each with a copy of the short list.
+    dealt = cut.withColumn("share", F.pmod(F.xxhash64("page_id", F.size("lines")), F.lit(HOST_SHARES)).cast("int"))
+    copies = listed.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(HOST_SHARES - 1))))
+    cleaned = dealt.join(copies, ["host", "share"], "left").withColumn("kept", F.when(F.col("boilerplate").isNull(), F.col("lines")).otherwise(kept))
     return cleaned.select("page_id", "host", F.array_join("kept", "\n").alias("text"), F.size("lines").alias("lines"),
                           (F.size("lines") - F.size("kept")).alias("dropped"))
 
