@@ -57,6 +57,25 @@ def symbol_stats(trades: DataFrame, keys: Sequence[str], rules: ScalpingRules =
     )
 
 
+def symbol_volumes(trades: DataFrame, keys: Sequence[str], rules: ScalpingRules = RULES) -> DataFrame:
+    """Lots, holding time and profit per lot by (keys, symbol); sums skip nulls and are 0 when empty."""
+
+    def total(value: F.Column) -> F.Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("decimal(28,2)")
+
+    sums = trades.groupBy(*keys, "symbol").agg(
+        F.count(F.lit(1)).alias("total_trades"),
+        F.coalesce(F.sum("hold_seconds"), F.lit(0)).cast("bigint").alias("total_holding_seconds"),
+        total(F.col("profit")).alias("total_profit"),
+        total(F.col("volume")).alias("total_lots"),
+        total(F.when(F.col("hold_seconds") < rules.short_seconds, F.col("volume"))).alias("trades_2m_lots"),
+        total(F.when(F.col("profit") > 0, F.col("volume"))).alias("profitable_lots"),
+    )
+    lots = F.col("total_lots").cast("double")
+    return sums.withColumn("avg_holding_seconds", F.col("total_holding_seconds") / F.col("total_trades")).withColumn(
+        "profit_per_lot", F.when(lots != 0, F.col("total_profit").cast("double") / lots))
+
+
 def verdicts(stats: DataFrame, statement_keys: Sequence[str], rules: ScalpingRules = RULES) -> DataFrame:
     """Apply both rules to per-symbol statistics of each statement."""
     is_cent = F.bool_or(cent_symbol(F.col("symbol"))).over(Window.partitionBy(*statement_keys))

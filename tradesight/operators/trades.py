@@ -47,10 +47,10 @@ def ea_trades(trades: DataFrame, pattern: str, start: datetime, end: datetime |
     return as_trade_rows(distinct_tickets(selected))
 
 
-def account_commented_trades(trades: DataFrame, login: int, start: datetime, end: datetime | None = None) -> DataFrame:
-    """One login's trades in the window that carry any comment (trailing blanks ignored)."""
+def account_commented_trades(trades: DataFrame, login: int | None, start: datetime, end: datetime | None = None) -> DataFrame:
+    """One login's trades (every login's for None) in the window that carry any comment (trailing blanks ignored)."""
     selected = trades.where(
-        (F.col("login") == F.lit(login))
+        (F.lit(True) if login is None else F.col("login") == F.lit(login))
         & in_window(F.col("close_time"), start, end)
         & F.coalesce(F.rtrim(F.col("comment")) != F.lit(""), F.lit(False))
     )

@@ -158,6 +158,63 @@ def ea_tracking_report(spark: SparkSession, data_dir: str, pattern: str = DEFAUL
     return sinks.read_stored(spark, f"{out}/leaderboards", report.schema)
 
 
+def account_tracking_report(spark: SparkSession, data_dir: str, login: int | None = None, start: datetime = DEFAULT.start,
+                            end: datetime | None = DEFAULT.end, account_type: int = DEFAULT.account_type,
+                            out_dir: str | None = None) -> DataFrame:
+    """The tracking report of single accounts: commented trades, deposits and withdrawals in the window.
+
+    One row per account with such a trade or movement; with ``login``, exactly
+    that account's row, with zeros if it has neither. The selected trades and
+    movements are stored beside the summary, which is also written as CSV.
+    """
+    out = out_dir or run_dir(spark, "account_tracking_report")
+    trades = stage(trade_ops.account_commented_trades(read_table(spark, data_dir, "trade_ledger", TRADE_READ), login, start, end))
+    moves = load_movements(spark, data_dir)
+    moves = moves if login is None else moves.where(F.col("login") == F.lit(login))
+    flows = stage(cash_ops.distinct_movements(cash_ops.window_movements(moves, account_type, start, end)))
+    sinks.sink_report(trades, f"{out}/trades")
+    sinks.sink_report(flows, f"{out}/cashflows")
+    traded = trades.groupBy("login").agg(F.sum("lots").alias("lots"), F.sum("profit").alias("profit"), F.count(F.lit(1)).alias("trades"))
+    groups = trade_ops.first_business_group(trades).select("login", "business_group")
+    summary = traded.join(groups, "login").join(cash_ops.cash_by_login(flows), "login", "full")
+    if login is not None:
+        summary = spark.range(1).select(F.lit(login).cast("bigint").alias("login")).join(summary, "login", "left")
+
+    def total(column: str) -> F.Column:
+        return F.coalesce(F.col(column), F.lit(0)).cast("decimal(28,2)")
+
+    report = stage(summary.select(
+        "login", "business_group", total("lots").alias("total_lots"), total("profit").alias("total_profit"),
+        F.coalesce(F.col("trades"), F.lit(0)).cast("bigint").alias("trade_count"),
+        total("deposits").alias("total_deposit"), total("withdrawals").alias("total_withdraw")))
+    sinks.sink_csv(report, f"{out}/account_tracking.csv", single_file=False)
+    return report
+
+
+ACCOUNT_TRACKING_REPORT_SQL = """
+WITH t AS (
+  SELECT DISTINCT ticket, login, lots, profit_usd, close_time, business_group FROM trade_ledger
+  WHERE close_time BETWEEN TIMESTAMP '2026-03-09 09:00:00' AND TIMESTAMP '2026-03-23 09:00:00' AND rtrim(comment, ' ') <> ''
+),
+a AS (
+  SELECT login, SUM(lots) AS lots, SUM(profit_usd) AS profit, COUNT(*) AS n FROM t GROUP BY login
+),
+g AS (SELECT login, business_group FROM t QUALIFY ROW_NUMBER() OVER (PARTITION BY login ORDER BY close_time, ticket) = 1),
+c AS (
+  SELECT DISTINCT 'd' AS way, deposit_id AS id, login, usd_amount, account_type, completion_time FROM cash_deposits
+  UNION ALL SELECT DISTINCT 'w', withdrawal_id, login, usd_amount, account_type, completion_time FROM cash_withdrawals
+),
+m AS (
+  SELECT login, SUM(usd_amount) FILTER (way = 'd') AS d, SUM(usd_amount) FILTER (way = 'w') AS w FROM c
+  WHERE account_type = 1 AND completion_time BETWEEN TIMESTAMP '2026-03-09 09:00:00' AND TIMESTAMP '2026-03-23 09:00:00'
+  GROUP BY login
+)
+SELECT login, business_group, CAST(COALESCE(lots, 0) AS DECIMAL(28,2)) AS total_lots,
+       CAST(COALESCE(profit, 0) AS DECIMAL(28,2)) AS total_profit, COALESCE(n, 0) AS trade_count,
+       CAST(COALESCE(d, 0) AS DECIMAL(28,2)) AS total_deposit, CAST(COALESCE(w, 0) AS DECIMAL(28,2)) AS total_withdraw
+FROM a FULL JOIN m USING (login) LEFT JOIN g USING (login)"""
+
+
 # DuckDB statements of the same results over views named like the tables.
 _EA_ROWS_SQL = """
 WITH t AS (SELECT DISTINCT * FROM trade_ledger),
