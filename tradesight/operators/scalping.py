@@ -76,6 +76,11 @@ def symbol_volumes(trades: DataFrame, keys: Sequence[str], rules: ScalpingRules
         "profit_per_lot", F.when(lots != 0, F.col("total_profit").cast("double") / lots))
 
 
+def breaks_rule_a(short_trades: F.Column, trades_share: F.Column, profit_share: F.Column, least_trades, least_profit) -> F.Column:
+    """Some short trade, and both shares at or above their thresholds (numbers or columns)."""
+    return (short_trades > 0) & (trades_share >= least_trades) & (profit_share >= least_profit)
+
+
 def verdicts(stats: DataFrame, statement_keys: Sequence[str], rules: ScalpingRules = RULES) -> DataFrame:
     """Apply both rules to per-symbol statistics of each statement."""
     is_cent = F.bool_or(cent_symbol(F.col("symbol"))).over(Window.partitionBy(*statement_keys))
@@ -88,7 +93,7 @@ def verdicts(stats: DataFrame, statement_keys: Sequence[str], rules: ScalpingRul
         .withColumn("has_1m_big_win",
                     F.coalesce(F.col("max_scalp_profit") > big_win_threshold(F.col("_cent"), rules), F.lit(False)))
     )
-    rule_a = (short > 0) & (F.col("trades_2m_percent") >= rules.count_share) & (F.col("profit_2m_percent") >= rules.profit_share)
+    rule_a = breaks_rule_a(short, F.col("trades_2m_percent"), F.col("profit_2m_percent"), rules.count_share, rules.profit_share)
     rule_b = F.col("has_1m_big_win")
     return (
         out.withColumn("is_scalping", rule_a | rule_b)
@@ -170,3 +175,49 @@ def profit_share_slices(shares: DataFrame) -> DataFrame:
         label("Short", short_slice, F.col("total_profit_short")).alias("short_label"),
         F.coalesce(F.col("symbol"), F.lit("")).alias("caption"),
     )
+
+
+SWEEP_COLUMNS = ["short_seconds", "count_share", "profit_share"]
+
+
+def rule_sweep(trades: DataFrame, account: str, short_seconds: Sequence[int], count_shares: Sequence[str], profit_shares: Sequence[str],
+               rules: ScalpingRules = RULES) -> DataFrame:
+    """How many accounts every combination of rule A's thresholds would flag; one row per combination.
+
+    The trades are read once: each (account, symbol) gets its short-hold figures
+    for every ``short_seconds``, and only those few rows meet the combinations.
+    The other thresholds are those of ``rules``.
+    """
+
+    def literals(values: Sequence, kind: str) -> F.Column:
+        return F.array(*[F.lit(v).cast(kind) for v in values])
+
+    settings = trades.sparkSession.range(1)
+    for name, values, kind in zip(SWEEP_COLUMNS, (short_seconds, count_shares, profit_shares), ("int", "decimal(3,2)", "decimal(3,2)"), strict=True):
+        settings = settings.withColumn(name, F.explode(literals(values, kind)))
+    hold, profit = F.col("hold_seconds"), F.col("profit")
+    by_seconds = [F.struct(F.lit(s).alias("short_seconds"), F.count_if(hold < s).alias("short_trades"),
+                           F.coalesce(F.sum(F.when(hold < s, profit)), F.lit(0)).cast("decimal(28,2)").alias("short_profit")) for s in short_seconds]
+    pairs = trades.groupBy(account, "symbol").agg(
+        F.count(F.lit(1)).alias("total_trades"), F.coalesce(F.sum("profit"), F.lit(0)).cast("decimal(28,2)").alias("total_profit"),
+        F.max(F.when(hold < rules.scalp_seconds, profit)).alias("max_scalp_profit"), F.array(*by_seconds).alias("by_seconds"))
+    is_cent = F.bool_or(cent_symbol(F.col("symbol"))).over(Window.partitionBy(account))
+    rule_b = F.coalesce(F.col("max_scalp_profit") > big_win_threshold(is_cent, rules), F.lit(False))
+    shares = pairs.withColumn("rule_b", rule_b).select(account, "total_trades", "total_profit", "rule_b", F.inline("by_seconds")).select(
+        account, "total_profit", "rule_b", "short_seconds", "short_trades",
+        (F.col("short_trades").cast("double") / F.col("total_trades").cast("double")).alias("trades_part"),
+        signed_share(F.col("short_profit"), F.col("total_profit")).alias("profit_part"))
+    tried = shares.withColumn("count_share", F.explode(literals(count_shares, "decimal(3,2)"))).withColumn(
+        "profit_share", F.explode(literals(profit_shares, "decimal(3,2)")))
+    rule_a = breaks_rule_a(F.col("short_trades"), F.col("trades_part"), F.col("profit_part"),
+                           F.col("count_share").cast("double"), F.col("profit_share").cast("double"))
+    judged = tried.withColumn("rule_a", rule_a).withColumn("flagged", F.col("rule_a") | F.col("rule_b"))
+    # Accounts first, so that counting distinct accounts is a plain count.
+    per_account = judged.groupBy(*SWEEP_COLUMNS, account).agg(
+        F.count_if("rule_a").alias("rule_a"), F.count_if("flagged").alias("flagged"), F.sum(F.when(F.col("flagged"), F.col("total_profit"))).alias("profit"))
+    counts = per_account.groupBy(*SWEEP_COLUMNS).agg(
+        F.sum("rule_a").alias("rule_a"), F.sum("flagged").alias("flagged"), F.count_if(F.col("flagged") > 0).alias("accounts"), F.sum("profit").alias("profit"))
+    zero = lambda column, kind: F.coalesce(F.col(column), F.lit(0)).cast(kind)
+    return settings.join(counts, SWEEP_COLUMNS, "left").select(
+        *SWEEP_COLUMNS, zero("rule_a", "bigint").alias("rule_a_pairs"), zero("flagged", "bigint").alias("flagged_pairs"),
+        zero("accounts", "bigint").alias("flagged_logins"), zero("profit", "decimal(28,2)").alias("flagged_profit"))

@@ -23,8 +23,12 @@ MARKET_CMDS = (0, 1)
 
 
 def distinct_tickets(trades: DataFrame) -> DataFrame:
-    """One row per ticket; copies of a ticket are identical, so any one is kept."""
-    return trades.dropDuplicates(["ticket"])
+    """One row per ticket. Copies of a ticket are identical, so equal rows are folded.
+
+    Pass only the columns needed: all of them are grouped on, which hashes rows
+    instead of sorting them, and folds copies before anything is shuffled.
+    """
+    return trades.distinct()
 
 
 def market_trades(trades: DataFrame) -> DataFrame:
@@ -44,7 +48,7 @@ def ea_trades(trades: DataFrame, pattern: str, start: datetime, end: datetime |
     The time predicate reaches the Parquet scan; LIKE runs right after it.
     """
     selected = trades.where(in_window(F.col("close_time"), start, end) & like(F.col("comment"), pattern, ignore_case))
-    return as_trade_rows(distinct_tickets(selected))
+    return distinct_tickets(as_trade_rows(selected))
 
 
 def account_commented_trades(trades: DataFrame, login: int | None, start: datetime, end: datetime | None = None) -> DataFrame:
@@ -54,7 +58,7 @@ def account_commented_trades(trades: DataFrame, login: int | None, start: dateti
         & in_window(F.col("close_time"), start, end)
         & F.coalesce(F.rtrim(F.col("comment")) != F.lit(""), F.lit(False))
     )
-    return as_trade_rows(distinct_tickets(selected))
+    return distinct_tickets(as_trade_rows(selected))
 
 
 def short_hold_filter(min_lots: str = "0.1", max_lots: str = "50", min_seconds: int = 0, max_seconds: int = 180):
@@ -71,9 +75,9 @@ def short_hold_trades(trades: DataFrame, start: datetime, end: datetime, min_lot
         in_window(F.col("close_time"), start, end)
         & short_hold_filter(min_lots, max_lots, min_seconds, max_seconds)
     )
-    return distinct_tickets(selected).select(
+    return distinct_tickets(selected.select(
         "ticket", "login", "business_group", "std_lots", "profit_usd", "ticket_time", "close_time"
-    )
+    ))
 
 
 def login_group_totals(short_trades: DataFrame) -> DataFrame:
@@ -102,6 +106,25 @@ def business_day_totals(trades: DataFrame, min_lots: str = "0.1", max_lots: str
     )
 
 
+def drawn_and_final_totals(trades: DataFrame, drawn_hours: int = 10) -> DataFrame:
+    """Short-hold totals per business day, login and group: from the trades that had arrived when the sheet was drawn, and from all.
+
+    The sheet of a business day is drawn at ``drawn_hours`` o'clock of the next day.
+    """
+    selected = distinct_tickets(trades.where(short_hold_filter()).select(
+        "ticket", "login", "business_group", "std_lots", "profit_usd", "close_time", "synced_at"))
+    rows = selected.withColumn("business_day", business_day(F.col("close_time")))
+    on_time = F.col("synced_at") <= F.col("business_day").cast("timestamp_ntz") + F.make_interval(hours=F.lit(24 + drawn_hours))
+
+    def total(value: F.Column) -> F.Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("decimal(28,2)")
+
+    return rows.groupBy("business_day", "login", "business_group").agg(
+        total(F.when(on_time, F.col("std_lots"))).alias("lots_drawn"), total(F.col("std_lots")).alias("lots_final"),
+        total(F.when(on_time, F.col("profit_usd"))).alias("profit_drawn"), total(F.col("profit_usd")).alias("profit_final"),
+        F.count_if(on_time).alias("drawn_trades"), F.count_if(~on_time).alias("late_trades"))
+
+
 def first_business_group(trades: DataFrame) -> DataFrame:
     """Per login, the group on its earliest row by (close_time, ticket), and how many groups it used.
 

@@ -79,7 +79,7 @@ def monthly_trade_scan(spark: SparkSession, stored: str, start: datetime = MONTH
                        end: datetime = MONTHLY.end) -> DataFrame:
     """Trades of a window from month-partitioned storage, every touched month read, each ticket once."""
     rows = scan_monthly_trades(spark, stored, start, end, ["ticket", "login", "close_time", "close_month"])
-    return rows.dropDuplicates(["ticket"])
+    return rows.distinct()
 
 
 def raw_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

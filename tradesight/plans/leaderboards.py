@@ -81,6 +81,27 @@ def daily_leaderboards_backfill(spark: SparkSession, data_dir: str, n: int = DEF
     return boards
 
 
+def late_trade_restatements(spark: SparkSession, data_dir: str, n: int = DEFAULT.top_n, drawn_hours: int = 10) -> DataFrame:
+    """How far trades that arrived late changed each day's short-hold sheet after it was drawn up.
+
+    A day's sheet is drawn at ``drawn_hours`` o'clock of the next day from the
+    trades that had arrived by then; the final one uses all. Sums of both, the
+    late trades, and the leaderboard places (top ``n`` by lots and by profit) that
+    the drawn sheet missed.
+    """
+    pairs = stage(trade_ops.drawn_and_final_totals(read_table(spark, data_dir, "trade_ledger", [*SHORT_READ, "synced_at"]), drawn_hours))
+    keys = ["business_day", "login", "business_group"]
+    final = backfill_boards(pairs.select(*keys, F.col("lots_final").alias("total_lots"), F.col("profit_final").alias("total_profit_usd")), n)
+    drawn = backfill_boards(pairs.where("drawn_trades > 0").select(
+        *keys, F.col("lots_drawn").alias("total_lots"), F.col("profit_drawn").alias("total_profit_usd")), n)
+    same = [F.col(f"f.{k}").eqNullSafe(F.col(f"d.{k}")) for k in ("section", *keys)]
+    missed = final.alias("f").join(drawn.alias("d"), same, "left_anti").groupBy("business_day").agg(
+        F.count_if(F.col("section") == "by_lots").alias("missed_by_lots"), F.count_if(F.col("section") == "by_profit").alias("missed_by_profit"))
+    sums = [F.sum(c).cast("decimal(28,2)").alias(c) for c in ("lots_drawn", "lots_final", "profit_drawn", "profit_final")]
+    days = pairs.groupBy("business_day").agg(*sums, F.sum("late_trades").alias("late_trades"))
+    return days.join(missed, "business_day", "left").na.fill(0, ["missed_by_lots", "missed_by_profit"])
+
+
 _SHORT_SQL = """
 WITH s AS (
   SELECT DISTINCT ticket, login, business_group, std_lots, profit_usd, ticket_time, close_time FROM trade_ledger
@@ -126,3 +147,31 @@ SELECT business_day, 'by_profit',
        CAST(ROW_NUMBER() OVER (PARTITION BY business_day ORDER BY total_profit_usd DESC NULLS LAST, login, business_group NULLS LAST) AS INT),
        login, business_group, total_lots, total_profit_usd
 FROM d QUALIFY ROW_NUMBER() OVER (PARTITION BY business_day ORDER BY total_profit_usd DESC NULLS LAST, login, business_group NULLS LAST) <= 10"""
+
+
+LATE_TRADE_RESTATEMENTS_SQL = """
+WITH s AS (
+  SELECT DISTINCT ticket, login, business_group, std_lots, profit_usd, CAST(close_time - INTERVAL 9 HOUR AS DATE) AS business_day, synced_at
+  FROM trade_ledger WHERE std_lots BETWEEN 0.1 AND 50 AND ticket_time BETWEEN 0 AND 180
+),
+a AS (SELECT *, synced_at <= business_day + INTERVAL 34 HOUR AS drawn FROM s),
+b AS (
+  SELECT business_day, login, business_group, sheet, SUM(std_lots) AS lots, SUM(profit_usd) AS profit
+  FROM a, (SELECT UNNEST(['drawn', 'final']) AS sheet) WHERE drawn OR sheet = 'final' GROUP BY ALL
+),
+r AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY business_day, sheet ORDER BY lots DESC, login, business_group NULLS LAST) AS by_lots,
+         ROW_NUMBER() OVER (PARTITION BY business_day, sheet ORDER BY profit DESC, login, business_group NULLS LAST) AS by_profit
+  FROM b
+),
+m AS (
+  SELECT f.business_day, COUNT(*) FILTER (f.by_lots <= 10 AND COALESCE(d.by_lots, 99) > 10) AS missed_by_lots,
+         COUNT(*) FILTER (f.by_profit <= 10 AND COALESCE(d.by_profit, 99) > 10) AS missed_by_profit
+  FROM (FROM r WHERE sheet = 'final') f LEFT JOIN (FROM r WHERE sheet = 'drawn') d
+    ON f.business_day = d.business_day AND f.login = d.login AND f.business_group IS NOT DISTINCT FROM d.business_group
+  GROUP BY ALL
+)
+SELECT business_day, CAST(COALESCE(SUM(std_lots) FILTER (drawn), 0) AS DECIMAL(28,2)) AS lots_drawn, CAST(SUM(std_lots) AS DECIMAL(28,2)) AS lots_final,
+       CAST(COALESCE(SUM(profit_usd) FILTER (drawn), 0) AS DECIMAL(28,2)) AS profit_drawn, CAST(SUM(profit_usd) AS DECIMAL(28,2)) AS profit_final,
+       COUNT(*) FILTER (NOT drawn) AS late_trades, ANY_VALUE(missed_by_lots) AS missed_by_lots, ANY_VALUE(missed_by_profit) AS missed_by_profit
+FROM a JOIN m USING (business_day) GROUP BY business_day"""

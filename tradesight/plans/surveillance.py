@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradesight.functions.columns import business_day, hold_seconds
-from tradesight.operators import linking, scalping
+from tradesight.operators import linking, markouts, scalping
 from tradesight.operators import retracement as retr
 from tradesight.operators import trades as trade_ops
 from tradesight.params import StrategyWindow
@@ -58,6 +58,21 @@ def scalping_accounts_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("is_scalper", F.col("scalping_symbols") > 0)
 
 
+def scalping_rule_sweep(spark: SparkSession, data_dir: str, short_seconds: tuple[int, ...] = (60, 120, 180),
+                        count_shares: tuple[str, ...] = ("0.10", "0.20", "0.30"),
+                        profit_shares: tuple[str, ...] = ("0.05", "0.10", "0.20")) -> DataFrame:
+    """How many accounts each setting of the scalping thresholds would flag, to tune the rules before they are applied."""
+    return scalping.rule_sweep(market_holds(spark, data_dir), "login", short_seconds, count_shares, profit_shares)
+
+
+def entry_markouts(spark: SparkSession, data_dir: str, horizons: tuple[int, ...] = (1, 5, 15)) -> DataFrame:
+    """How far prices moved in each account's favour some minutes after it opened trades (a sign of late quotes)."""
+    trades = trade_ops.market_trades(read_table(spark, data_dir, "trade_ledger", ["ticket", "login", "symbol", "cmd", "open_time", "open_price"]))
+    trades = trade_ops.distinct_tickets(trades.where(F.col("open_time").isNotNull() & (F.col("open_price") > 0)))
+    return markouts.entry_markouts(trades, read_table(spark, data_dir, "price_bars", ["symbol", "bar_time", "open"]),
+                                   read_table(spark, data_dir, "symbol_specs", ["symbol", "bar_symbol"]), horizons)
+
+
 def ledger_side_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buy against sell activity and profit shares per account and symbol over the whole ledger."""
     trades = trade_ops.market_trades(read_table(spark, data_dir, "trade_ledger",
@@ -201,6 +216,39 @@ SELECT login, COUNT(*) AS symbols_traded, COUNT(*) FILTER (WHERE is_scalping) AS
        CAST(SUM(total_profit) AS DECIMAL(28,2)) AS total_profit, COUNT(*) FILTER (WHERE is_scalping) > 0 AS is_scalper
 FROM w GROUP BY login"""
 
+SCALPING_RULE_SWEEP_SQL = _HOLDS_SQL + """,
+g AS (
+  SELECT login, symbol, s, COUNT(*) AS n, COUNT(*) FILTER (hold < s) AS short, COALESCE(SUM(profit), 0) AS total,
+         COALESCE(SUM(profit) FILTER (hold < s), 0) AS part, MAX(profit) FILTER (hold < 60) AS mx
+  FROM h, (SELECT UNNEST([60, 120, 180]) AS s) GROUP BY ALL
+),
+c AS (SELECT *, bool_or(contains(lower(symbol), 'cent')) OVER (PARTITION BY login) AS is_cent FROM g),
+v AS (
+  SELECT *, short > 0 AND short / n >= a AND b <= CASE WHEN total <> 0 THEN CAST(part AS DOUBLE) / CAST(total AS DOUBLE)
+              WHEN part > 0 THEN 'inf'::DOUBLE WHEN part < 0 THEN '-inf'::DOUBLE ELSE 0.0 END AS rule_a,
+         COALESCE(mx > CASE WHEN is_cent THEN 20000 ELSE 200 END, false) AS rule_b
+  FROM c, (SELECT UNNEST([0.1::DOUBLE, 0.2, 0.3]) AS a), (SELECT UNNEST([0.05::DOUBLE, 0.1, 0.2]) AS b)
+)
+SELECT s AS short_seconds, CAST(a AS DECIMAL(3,2)) AS count_share, CAST(b AS DECIMAL(3,2)) AS profit_share,
+       COUNT(*) FILTER (rule_a) AS rule_a_pairs, COUNT(*) FILTER (rule_a OR rule_b) AS flagged_pairs,
+       COUNT(DISTINCT login) FILTER (rule_a OR rule_b) AS flagged_logins,
+       CAST(COALESCE(SUM(total) FILTER (rule_a OR rule_b), 0) AS DECIMAL(28,2)) AS flagged_profit
+FROM v GROUP BY ALL"""
+
+ENTRY_MARKOUTS_SQL = """
+WITH t AS (
+  SELECT DISTINCT ticket, login, cmd, open_time, open_price, bar_symbol FROM trade_ledger JOIN symbol_specs USING (symbol)
+  WHERE cmd IN (0, 1) AND open_time IS NOT NULL AND open_price > 0
+),
+p AS (
+  SELECT t.ticket, t.login, t.cmd, t.open_price, h, arg_max(b.open, b.bar_time) AS later
+  FROM t JOIN price_bars b ON b.symbol = t.bar_symbol AND b.bar_time > t.open_time AND b.bar_time <= t.open_time + INTERVAL 15 MINUTE
+  JOIN (SELECT UNNEST([1, 5, 15]) AS h) ON b.bar_time <= t.open_time + to_minutes(h) GROUP BY ALL
+),
+m AS (SELECT login, h, (CASE WHEN cmd = 0 THEN 1 ELSE -1 END) * CAST(later - open_price AS DOUBLE) / CAST(open_price AS DOUBLE) * 10000 AS bp FROM p)
+SELECT login, CAST(h AS INT) AS horizon_minutes, COUNT(*) AS trades, AVG(bp) AS avg_move_bp, COUNT(*) FILTER (bp > 0) / COUNT(*) AS favourable_share
+FROM m GROUP BY ALL"""
+
 FIRST_BUSINESS_GROUP_SQL = """
 WITH t AS (SELECT DISTINCT ticket, login, close_time, business_group FROM trade_ledger),
 r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY login ORDER BY close_time, ticket) AS rn FROM t)

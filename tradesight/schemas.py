@@ -100,6 +100,12 @@ PRICE_BARS = _struct(
     ("tick_volume", T.LongType()),
 )
 
+SYMBOL_SPECS = _struct(
+    ("symbol", T.StringType()),
+    ("bar_symbol", T.StringType()),
+    ("lot_value", MONEY),
+)
+
 TABLES = {
     "trade_ledger": TRADE_LEDGER,
     "platform_users": PLATFORM_USERS,
@@ -109,6 +115,7 @@ TABLES = {
     "report_mail": REPORT_MAIL,
     "statement_files": STATEMENT_FILES,
     "price_bars": PRICE_BARS,
+    "symbol_specs": SYMBOL_SPECS,
 }
 
 # Decoded statement rows and typed statement trades.
