@@ -108,6 +108,8 @@ def lot_size_stats(spark: SparkSession, data_dir: str, pattern: str = STRATEGY.p
     trades = read_table(spark, data_dir, "trade_ledger")
     ea = trade_ops.ea_trades(trades, pattern, start, end)
     bars = read_table(spark, data_dir, "price_bars", ["symbol", "bar_time", "low", "high"])
+    if end is not None:  # no trade of the window is open later
+        bars = bars.where(F.col("bar_time") <= F.lit(end))
     with_retr = retr.retracement(ea, bars, buy_cmd)
     return with_retr.groupBy("lots").agg(
         F.count("profit").alias("trade_count"),
