@@ -17,6 +17,16 @@ def business_day(ts: Column, start_hours: int = BUSINESS_DAY_START_HOURS) -> Col
     return F.to_date(ts - F.make_interval(hours=F.lit(start_hours)))
 
 
+def day_start(ts: Column) -> Column:
+    """Midnight of a zone-free time's date."""
+    return ts.cast("date").cast("timestamp_ntz")
+
+
+def hour_start(ts: Column) -> Column:
+    """The full hour of a zone-free time (``date_trunc`` would pass through the session's time zone)."""
+    return day_start(ts) + F.make_interval(hours=F.hour(ts))
+
+
 def in_window(ts: Column, start: datetime, end: datetime | None = None) -> Column:
     """Both ends included; no end means no upper bound. A null time is never inside."""
     cond = ts >= F.lit(start)

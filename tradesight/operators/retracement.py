@@ -19,82 +19,63 @@ from pyspark.sql import functions as F
 MINUTE, HOUR, DAY = 0, 1, 2
 
 
-def _hour(ts: Column) -> Column:
-    return _day(ts) + F.make_interval(hours=F.hour(ts))
+def minute_number(ts: Column) -> Column:
+    """Full minutes since 1970 of a zone-free time: plain numbers are far cheaper to cut up than times."""
+    return F.unix_date(ts.cast("date")).cast("bigint") * 1440 + F.hour(ts) * 60 + F.minute(ts)
 
 
-def _day(ts: Column) -> Column:
-    return ts.cast("date").cast("timestamp_ntz")
-
-
-def _ceil(ts: Column, trunc) -> Column:
-    unit = F.make_interval(hours=F.lit(1)) if trunc is _hour else F.make_interval(days=F.lit(1))
-    floor = trunc(ts)
-    return F.when(floor == ts, floor).otherwise(floor + unit)
+def _units(number: Column, size: int) -> Column:
+    return F.floor(number / size)
 
 
 def bar_levels(bars: DataFrame) -> DataFrame:
     """Minute bars plus hourly and daily rollups: ``(level, symbol, bucket, t, low, high, n)``.
 
-    At minute level the bucket is the bar's hour; at hour level the bucket is the
-    day of the hour; at day level the bucket is the day itself.
+    ``t`` numbers the minutes, hours or days; the bucket is the hour of a minute,
+    the day of an hour, and the day itself.
     """
-    minute = bars.select(F.lit(MINUTE).alias("level"), "symbol", _hour(F.col("bar_time")).alias("bucket"),
-                         F.col("bar_time").alias("t"), "low", "high", F.lit(1).cast("bigint").alias("n"))
-    hourly = bars.groupBy("symbol", _hour(F.col("bar_time")).alias("t")).agg(
-        F.min("low").alias("low"), F.max("high").alias("high"), F.count(F.lit(1)).alias("n"))
-    hour = hourly.select(F.lit(HOUR).alias("level"), "symbol", _day(F.col("t")).alias("bucket"), "t", "low", "high", "n")
+    def rolled(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("symbol", F.col("bucket").alias("t")).agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("n").alias("n"))
+
+    t = F.col("t")
+    minutes = bars.select("symbol", minute_number(F.col("bar_time")).alias("t"), "low", "high", F.lit(1).cast("bigint").alias("n")).withColumn("bucket", _units(t, 60))
+    hours = rolled(minutes).withColumn("bucket", _units(t, 24))
     # Days roll up from hours, so the minute bars are aggregated only once.
-    daily = hourly.groupBy("symbol", _day(F.col("t")).alias("t")).agg(
-        F.min("low").alias("low"), F.max("high").alias("high"), F.sum("n").alias("n"))
-    day = daily.select(F.lit(DAY).alias("level"), "symbol", F.col("t").alias("bucket"), "t", "low", "high", "n")
-    return minute.unionByName(hour).unionByName(day)
+    days = rolled(hours).withColumn("bucket", t)
+    levels = [rows.withColumn("level", F.lit(level)) for level, rows in ((MINUTE, minutes), (HOUR, hours), (DAY, days))]
+    return levels[0].unionByName(levels[1]).unionByName(levels[2])
 
 
 def _piece(level: int, bucket: Column, lo: Column, hi: Column, when: Column) -> Column:
     return F.when(when, F.struct(F.lit(level).alias("level"), bucket.alias("bucket"), lo.alias("lo"), hi.alias("hi")))
 
 
+def _edges(level: int, size: int, lo: Column, hi: Column, first: Column, last: Column) -> list[Column]:
+    """What ``lo`` to ``hi`` leaves over around the whole buckets ``first`` to ``last``; all of it if there are none."""
+    whole = first <= last
+    return [
+        _piece(level, _units(lo, size), lo, hi, ~whole & (lo <= hi)),
+        _piece(level, _units(hi, size), lo, hi, ~whole & (lo <= hi) & (_units(lo, size) != _units(hi, size))),
+        _piece(level, first - 1, lo, first * size - 1, whole & (lo < first * size)),
+        _piece(level, last + 1, (last + 1) * size, hi, whole & ((last + 1) * size <= hi)),
+    ]
+
+
 def interval_pieces(trades: DataFrame) -> DataFrame:
     """Cut each ``[open_time, close_time]`` into level pieces: ``(ticket, symbol, level, bucket, lo, hi)``.
 
-    Bars count when ``open_time <= bar_time <= close_time``. Whole hours are
-    those fully inside the interval; whole days likewise at hour granularity.
+    Bars count when ``open_time <= bar_time <= close_time``; a bar's time is the start of its minute.
     """
     o, c = F.col("open_time"), F.col("close_time")
-    minute = F.make_interval(mins=F.lit(1))
-    hour = F.make_interval(hours=F.lit(1))
-    day = F.make_interval(days=F.lit(1))
-    first_hour = _ceil(o, _hour)                      # first hour whose bars all lie after open
-    last_hour = _hour(c - 59 * minute)                # last hour whose bars all lie before close
-    has_hours = first_hour <= last_hour
-    first_day = _ceil(first_hour, _day)
-    last_day = _day(last_hour - 23 * hour)
-    has_days = has_hours & (first_day <= last_day)
-
-    pieces = F.array(
-        # No whole hour: minute bars of the open hour and of the close hour.
-        _piece(MINUTE, _hour(o), o, c, ~has_hours),
-        _piece(MINUTE, _hour(c), o, c, ~has_hours & (_hour(c) != _hour(o))),
-        # Whole hours exist: minute bars before the first and after the last whole hour.
-        _piece(MINUTE, _hour(o), o, first_hour - minute, has_hours & (o < first_hour)),
-        _piece(MINUTE, last_hour + hour, last_hour + hour, c, has_hours & (last_hour + hour <= c)),
-        # Whole hours but no whole day: hourly rows of the first and last day.
-        _piece(HOUR, _day(first_hour), first_hour, last_hour, has_hours & ~has_days),
-        _piece(HOUR, _day(last_hour), first_hour, last_hour,
-               has_hours & ~has_days & (_day(last_hour) != _day(first_hour))),
-        # Whole days exist: hourly rows around them.
-        _piece(HOUR, _day(first_hour), first_hour, first_day - hour, has_days & (first_hour < first_day)),
-        _piece(HOUR, last_day + day, last_day + day, last_hour, has_days & (last_day + day <= last_hour)),
-    )
-    days = F.when(has_days, F.sequence(first_day, last_day, day))
-    base = trades.where(o.isNotNull() & (o <= c)).select("ticket", "symbol", o.alias("o"), c.alias("c"),
-                                                         pieces.alias("pieces"), days.alias("days"))
-    small = base.select("ticket", "symbol", F.explode(F.filter("pieces", lambda p: p.isNotNull())).alias("p")).select(
-        "ticket", "symbol", "p.level", "p.bucket", "p.lo", "p.hi")
-    whole = base.select("ticket", "symbol", F.explode("days").alias("bucket")).select(
-        "ticket", "symbol", F.lit(DAY).alias("level"), "bucket", F.col("bucket").alias("lo"), F.col("bucket").alias("hi"))
-    return small.unionByName(whole)
+    started = F.when(F.extract(F.lit("SECOND"), o) > 0, 1).otherwise(0)  # the minute in which it opened began earlier
+    cut = trades.where(o.isNotNull() & (o <= c)).select("ticket", "symbol", (minute_number(o) + started).alias("m1"), minute_number(c).alias("m2"))
+    m1, m2, h1, h2, d1, d2 = map(F.col, ("m1", "m2", "h1", "h2", "d1", "d2"))
+    cut = cut.select("*", _units(m1 + 59, 60).alias("h1"), (_units(m2 + 1, 60) - 1).alias("h2"))
+    cut = cut.select("*", _units(h1 + 23, 24).alias("d1"), (_units(h2 + 1, 24) - 1).alias("d2"))
+    days = F.when(d1 <= d2, F.transform(F.sequence(d1, d2), lambda d: F.struct(F.lit(DAY).alias("level"), d.alias("bucket"), d.alias("lo"), d.alias("hi"))))
+    edges = F.array(*_edges(MINUTE, 60, m1, m2, h1, h2), *_edges(HOUR, 24, h1, h2, d1, d2))
+    pieces = F.concat(F.filter(edges, lambda p: p.isNotNull()), F.coalesce(days, F.array()))
+    return cut.select("ticket", "symbol", F.explode(pieces).alias("p")).select("ticket", "symbol", "p.*")
 
 
 def bar_extremes(trades: DataFrame, bars: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradesight.functions.columns import like
 from tradesight.operators import cash as cash_ops
-from tradesight.operators import ranking
+from tradesight.operators import drawdown, ranking
 from tradesight.operators import trades as trade_ops
 from tradesight.params import StrategyWindow
 from tradesight.session import run_dir, stage
@@ -129,6 +130,16 @@ def ea_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return trade_ops.ea_daily_activity(read_table(spark, data_dir, "trade_ledger"))
 
 
+def strategy_drawdown(spark: SparkSession, data_dir: str, pattern: str = DEFAULT.pattern, buy_cmd: int = DEFAULT.buy_cmd) -> DataFrame:
+    """Per strategy account and business day, the worst running loss of its open trades, from minute bars."""
+    trades = trade_ops.market_trades(read_table(spark, data_dir, "trade_ledger", [
+        "ticket", "login", "symbol", "cmd", "lots", "open_time", "close_time", "open_price", "comment"]))
+    mine = trades.where(F.col("open_time").isNotNull() & like(F.col("comment"), pattern)).drop("comment")
+    return drawdown.worst_running_loss(
+        trade_ops.distinct_tickets(mine), read_table(spark, data_dir, "price_bars", ["symbol", "bar_time", "low", "high"]),
+        read_table(spark, data_dir, "symbol_specs", ["symbol", "bar_symbol", "lot_value"]), buy_cmd)
+
+
 def ea_tracking_report(spark: SparkSession, data_dir: str, pattern: str = DEFAULT.pattern,
                        start: datetime = DEFAULT.start, end: datetime | None = DEFAULT.end,
                        account_type: int = DEFAULT.account_type, n: int = DEFAULT.top_n,
@@ -313,3 +324,23 @@ s AS (
 SELECT CAST(close_time - INTERVAL 9 HOUR AS DATE) AS business_day, strategy, COUNT(DISTINCT login) AS logins,
        COUNT(*) AS trade_count, CAST(SUM(lots) AS DECIMAL(28,2)) AS total_lots, CAST(SUM(profit_usd) AS DECIMAL(28,2)) AS total_profit
 FROM s GROUP BY ALL"""
+
+# Every trade valued at every minute it was open, which only small tables allow.
+STRATEGY_DRAWDOWN_SQL = """
+WITH t AS (
+  SELECT DISTINCT ticket, login, cmd, open_time, close_time, open_price, bar_symbol, CAST(lots * lot_value AS DECIMAL(18,4)) AS size
+  FROM trade_ledger JOIN symbol_specs USING (symbol)
+  WHERE comment ILIKE '星轨%' AND cmd IN (0, 1) AND open_time IS NOT NULL
+),
+b AS (SELECT DISTINCT symbol, bar_time, low, high FROM price_bars),
+m AS (SELECT DISTINCT s.bar_symbol, p.bar_time AS t FROM price_bars p, symbol_specs s),
+g AS (SELECT m.bar_symbol, m.t, b.bar_time, b.low, b.high FROM m ASOF JOIN b ON m.bar_symbol = b.symbol AND m.t >= b.bar_time),
+x AS (
+  SELECT login, g.t, COUNT(*) AS n,
+         SUM(CASE WHEN cmd = 0 THEN size * (low - open_price) ELSE size * (open_price - high) END) AS result
+  FROM t JOIN g ON g.bar_symbol = t.bar_symbol AND g.t BETWEEN open_time AND close_time AND g.bar_time >= open_time
+  GROUP BY ALL
+)
+SELECT CAST(t - INTERVAL 9 HOUR AS DATE) AS business_day, login,
+       CAST(greatest(-MIN(result), 0) AS DECIMAL(28,2)) AS worst_loss, MAX(n) AS max_open_trades
+FROM x GROUP BY ALL"""
