@@ -101,5 +101,5 @@ def test_damaged_files_leave_the_others_alone(spark):
                                   "report_date date, message_id long, content binary")
     assert {r.message_id: r.rows for r in mail.xlsx_report_rows(books).collect()} == {1: [["SID"]], 2: [], 3: []}
     files = spark.createDataFrame([("statements/1/a.csv", bytearray(b"a,b\n1,2")), ("statements/1/b.csv", bytearray(b"a,\xff\xfe\n1,2"))], "path string, content binary")
-    rows = {(r.path[-5], r.row_no): r.cells for r in statements.csv_rows(files).collect()}
+    rows = {(r.path[-5], r.row_no): r.cells for r in statements.statement_rows(files).collect()}
     assert rows["a", 1] == rows["b", 1] == ["1", "2"] and rows["a", 0] == ["a", "b"] and rows["b", 0][0] == "a"

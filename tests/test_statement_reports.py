@@ -12,9 +12,8 @@ from tradesight.sources import statements as st
 
 def kept(spark, items):
     files = files_df(spark, items)
-    rows = st.statement_rows(files)
-    inv = st.inventory(files, rows)
-    return inv, st.kept_trades(rows, inv)
+    checked = st.check_files(files)
+    return st.inventory(checked), st.kept_trades(checked)
 
 
 def test_big_wins_follow_each_statements_own_threshold(spark):

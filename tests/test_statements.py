@@ -66,9 +66,8 @@ def files_df(spark, items):
 
 def report_of(spark, items):
     files = files_df(spark, items)
-    rows = st.statement_rows(files)
-    inv = st.inventory(files, rows)
-    trades = st.kept_trades(rows, inv)
+    checked = st.check_files(files)
+    inv, trades = st.inventory(checked), st.kept_trades(checked)
     return scalping.scalping_report(trades, ["path"]), inv, trades
 
 
@@ -112,7 +111,7 @@ def test_statements_do_not_affect_each_other(spark):
 def test_missing_headers_are_set_aside(spark):
     broken = mt4_html(MT4_ROWS).replace(b"<td>Item</td>", b"<td>Symbol</td>")
     files = files_df(spark, [("x/1.htm", broken), ("x/2.pdf", b"%PDF"), ("x/3.htm", mt4_html(MT4_ROWS))])
-    inv = {r.path: r for r in st.inventory(files, st.statement_rows(files)).collect()}
+    inv = {r.path: r for r in st.inventory(st.check_files(files)).collect()}
     assert inv["x/1.htm"].missing_columns == ["Item"] and not inv["x/1.htm"].is_valid
     assert inv["x/2.pdf"].kind == "unknown" and inv["x/2.pdf"].missing_columns is None
     assert inv["x/3.htm"].is_valid
@@ -152,10 +151,9 @@ def mt5_csv():
 def test_mt5_csv_gives_the_same_trades_as_html(spark):
     files = files_df(spark, [("s/1.html", mt5_html()), ("s/1.csv", mt5_csv())])
     rows = st.statement_rows(files)
-    inv = st.inventory(files, rows)
-    trades = st.kept_trades(rows, inv).drop("path").collect()
+    trades = st.kept_trades(st.check_files(files)).collect()
     by_kind = {}
-    for r in st.kept_trades(rows, inv).collect():
+    for r in trades:
         by_kind.setdefault(r.path, []).append(tuple(r)[1:])
     assert len(trades) == 2 * len(MT5_TRADES)
     assert sorted(by_kind["s/1.html"]) == sorted(by_kind["s/1.csv"])

@@ -118,13 +118,6 @@ TABLES = {
     "symbol_specs": SYMBOL_SPECS,
 }
 
-# Decoded statement rows and typed statement trades.
-STATEMENT_ROWS = _struct(
-    ("path", T.StringType()),
-    ("row_no", T.IntegerType()),
-    ("cells", T.ArrayType(T.StringType(), True)),
-)
-
 # Typed account-report lines, whether the report came as CSV or XLSX.
 REPORT_LINES = _struct(
     ("report_date", T.DateType()),
