@@ -5,6 +5,7 @@ import os
 import random
 import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -210,6 +211,16 @@ def test_licence_notices(spark):
     assert got == {0: [], 1: [], 2: [], 3: [(1, "MIT")], 4: [(0, "CC-BY-NC")], 5: []}
 
 
+def test_licence_texts_in_any_layout(spark):
+    """Full texts on wrapped, commented or single lines, and notices with other words around; the name is made up."""
+    full = (Path(licenses.__file__).parent / "licence_texts" / "MIT.txt").read_text()
+    texts = [full, "\n".join("# " + line for line in full.split("\n")), " ".join(full.split("\n\n")[0].split()),
+             prose(1, 40) + "\nCopyright (c) 2021 Jane Doe. Released under the MIT License. " + prose(2, 40),
+             "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version."]
+    got = {r.doc_id: [(n.paragraph, n.family) for n in r.notices] for r in licenses.find_licences(documents(spark, texts)).collect()}
+    assert got == {0: [(0, "MIT"), (7, "MIT"), (10, "MIT")], 1: [(0, "MIT"), (7, "MIT"), (10, "MIT")], 2: [(0, "MIT")], 3: [(1, "MIT")], 4: [(0, "GPL")]}
+
+
 def test_toxicity_on_held_out_rows(spark):
     """Texts with an invented insult among ordinary words; a fold that is never learned from is told apart."""
     texts = [prose(i, 40) + (f" blarg{i % 5} " if i % 4 == 0 else " ") + prose(i + 9000, 40) for i in range(1200)]

@@ -1,18 +1,26 @@
-"""Licence notices in documents, by a trained paragraph classifier.
-
-A paragraph (a line of text) becomes its hashed one- and two-word n-grams, and a
-logistic regression with one output per licence family scores them. It is trained
-on the notices below, cut and damaged at random, against paragraphs of the
-documents at hand. A family is predicted only above a threshold that paragraphs of
-those documents, held out of the training, almost never reach; anything below is
-"unknown" and not reported. A prediction then has to share enough words with one of
-its family's notices.
+"""Licence notices in documents, by templates and a trained classifier.
+
+Templates are customary short notices and the paragraphs of full licence texts.
+A document is read as one run of words, so it doesn't matter where lines break or
+what else stands on them. A passage is a candidate when it holds enough of a
+template's one- and two-word n-grams; words around or between them do no harm.
+
+The passage becomes its hashed n-grams, and a logistic regression with one output
+per licence family scores them. It is trained on the templates, damaged at random,
+against paragraphs of the documents at hand. A passage is reported when the family
+predicted is the template's, above a threshold that paragraphs of those documents,
+held out of the training, almost never reach.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left, bisect_right
+from difflib import SequenceMatcher
+from itertools import accumulate
+from math import ceil
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -22,23 +30,27 @@ from pyspark.sql import functions as F
 from tradesight.llm.common import quoted, table, whole_text
 from tradesight.session import ship_package
 
-# Customary short notices of common licences, and the first sentences of long ones.
+# Customary short notices of common licences, and the openings of texts that TEXTS has not.
 NOTICES = {
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
+        "Licensed under Apache 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
     ),
     "BSD": (
         "Released under the BSD License.",
+        "Released under BSD License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     ),
     "CC-BY": (
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this Creative Commons Attribution 4.0 International Public License (\"Public License\").",
     ),
     "CC-BY-NC": (
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+        "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this Creative Commons Attribution-NonCommercial 4.0 International Public License (\"Public License\").",
     ),
     "GPL": (
         "This work is licensed under the GNU General Public License, version 3.",
@@ -46,18 +58,27 @@ NOTICES = {
     ),
     "MIT": (
         "Released under the MIT License.",
+        "Released under MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction.",
     ),
 }
+# Full licence texts, one file each in licence_texts.
+TEXTS = {"Apache-2.0": ("Apache-2.0",), "BSD": ("BSD",), "GPL": ("GPL-2", "GPL-3"), "MIT": ("MIT",)}
 FAMILIES = tuple(NOTICES)
 BUCKETS = 1 << 16
 SAMPLE_PARAGRAPHS = 6000
 FALSE_ALARMS = 0.001
 MIN_SHARED = 0.6
+# Shorter paragraphs of a full text are headings, which other texts have too.
+LEAST_WORDS = 12
+# Words beside a passage that are judged with it: "CC BY" may go on with "NC".
+BESIDE = 2
 _WORD = re.compile(r"[a-z0-9]+")
 FOUND = "array<struct<paragraph:int,family:string,probability:double,shared:double>>"
-_KNOWN_WORDS = frozenset(w for texts in NOTICES.values() for t in texts for w in _WORD.findall(t.lower()))
-_NOTICE_WORDS = {f: [frozenset(_WORD.findall(t.lower())) for t in texts] for f, texts in NOTICES.items()}
+
+
+def words_of(text: str) -> list[str]:
+    return _WORD.findall(text.lower())
 
 
 def ngrams(words: list[str]) -> list[int]:
@@ -65,21 +86,75 @@ def ngrams(words: list[str]) -> list[int]:
     return sorted({zlib.crc32(g.encode()) % BUCKETS for g in [*words, *map(" ".join, zip(words, words[1:], strict=False))]})
 
 
+def template_words() -> list[tuple[int, list[str]]]:
+    """Family number and words of every short notice and every paragraph of the full texts."""
+    found = []
+    for label, family in enumerate(FAMILIES):
+        found += [(label, words_of(notice)) for notice in NOTICES[family]]
+        for name in TEXTS.get(family, ()):
+            text = (Path(__file__).parent / "licence_texts" / f"{name}.txt").read_text(encoding="utf-8")
+            found += [(label, words) for words in map(words_of, re.split(r"\n\s*\n", text)) if len(words) >= LEAST_WORDS]
+    return found
+
+
+class Template:
+    """The one- and two-word n-grams of a notice, and how to find most of them close together."""
+
+    def __init__(self, label: int, words: list[str]):
+        self.label, self.words, self.reach = label, words, 2 * len(words)
+        self.grams = {*words, *zip(words, words[1:], strict=False)}
+        self.least = ceil(MIN_SHARED * len(self.grams) - 1e-9)
+        # Single words alone can't make up the share; at least so many pairs are needed.
+        self.least_pairs = max(1, self.least - len(set(words)))
+
+    def held(self, words: list[str]) -> int:
+        """How many of the n-grams these words hold."""
+        return len(self.grams.intersection(words)) + len(self.grams.intersection(zip(words, words[1:], strict=False)))
+
+    def passages(self, words: list[str], pairs: list[int]) -> list[tuple[int, int, int]]:
+        """``(n-grams held, start, end)`` of separate passages; ``pairs`` are the places of this template's pairs."""
+        found, i = [], 0
+        while i + self.least_pairs <= len(pairs):
+            first = pairs[i]
+            if pairs[i + self.least_pairs - 1] - first >= self.reach or self.held(words[first:first + self.reach]) < self.least:
+                i += 1
+                continue
+            start, end = self._aligned(words, first, first + 2 * self.reach)
+            # A worse copy may come before the one that fits best.
+            if earlier := pairs[i:bisect_left(pairs, start - 1)]:
+                found += self.passages(words[:start], earlier)
+            found.append((self.held(words[start:end]), start, end))
+            i = max(i + 1, bisect_left(pairs, end - 1))
+        return found
+
+    def _aligned(self, words: list[str], start: int, end: int) -> tuple[int, int]:
+        """Where in this range the notice begins and ends, without stray words of it before and after."""
+        blocks = SequenceMatcher(None, self.words, words[start:end], autojunk=False).get_matching_blocks()[:-1]
+        return start + blocks[0].b, start + blocks[-1].b + blocks[-1].size
+
+
 class LicenceModel:
     """Logistic regression over n-gram buckets; the last output is the unknown class."""
 
-    def __init__(self, others: list[str], seed: int = 7, epochs: int = 5, rate: float = 0.5, copies: int = 60):
-        """``others`` are paragraphs taken to be no notices; those sharing most words with one are left out."""
+    def __init__(self, others: list[str], seed: int = 7, epochs: int = 5, rate: float = 0.5, copies: int = 240):
+        """``others`` are paragraphs taken to be no notices; those that hold one, or are a piece of one, are left out.
+
+        Each family is shown about ``copies`` damaged notices, and each of its notices 20 times at least.
+        """
         rng = np.random.default_rng(seed)
+        notices = template_words()
+        self.templates = [Template(*n) for n in notices]
+        self.by_pair: dict[tuple[str, str], list[int]] = {}
+        for number, (_, words) in enumerate(notices):
+            for pair in set(zip(words, words[1:], strict=False)):
+                self.by_pair.setdefault(pair, []).append(number)
+        sizes = np.bincount([label for label, _ in notices])
         rows, labels = [], []
-        for label, family in enumerate(FAMILIES):
-            for notice in NOTICES[family]:
-                words = _WORD.findall(notice.lower())
-                for copy in range(copies):
-                    kept = [w for w in words if copy == 0 or rng.random() > 0.1]
-                    rows.append(ngrams(kept))
-                    labels.append(label)
-        plain = [w for w in (_WORD.findall(t.lower()) for t in others) if w and max(self.shared(w, f) for f in FAMILIES) < MIN_SHARED]
+        for label, words in notices:
+            for copy in range(max(20, copies // int(sizes[label]))):
+                rows.append(ngrams([w for w in words if copy == 0 or rng.random() > 0.1]))
+                labels.append(label)
+        plain = [w for w in map(words_of, others) if w and not self._from_notice(w)]
         rng.shuffle(plain)
         aside, plain = plain[:len(plain) // 3], plain[len(plain) // 3:]
         rows += [ngrams(w) for w in plain]
@@ -103,31 +178,42 @@ class LicenceModel:
         odds = np.exp(logits - logits.max())
         return odds / odds.sum()
 
-    @staticmethod
-    def shared(words: list[str], family: str) -> float:
-        """The largest overlap (shared words over all words) with a notice of the family."""
-        mine = set(words)
-        return max(len(mine & notice) / len(mine | notice) for notice in _NOTICE_WORDS[family])
+    def _from_notice(self, words: list[str]) -> bool:
+        known = sum(map(self.by_pair.__contains__, zip(words, words[1:], strict=False)))
+        return 0 < len(words) - 1 <= 2 * known or bool(self.candidates(words))
+
+    def candidates(self, words: list[str]) -> list[tuple[int, int, int, Template]]:
+        """``(n-grams held, start, end, template)`` wherever the words hold enough of a template."""
+        places: dict[int, list[int]] = {}
+        for at, pair in enumerate(zip(words, words[1:], strict=False)):
+            if pair in self.by_pair:
+                for number in self.by_pair[pair]:
+                    places.setdefault(number, []).append(at)
+        return [(*passage, self.templates[number]) for number, pairs in places.items()
+                if len(pairs) >= self.templates[number].least_pairs for passage in self.templates[number].passages(words, pairs)]
 
     def notices_in(self, text: str) -> list[dict]:
-        found = []
-        for number, paragraph in enumerate(text.split("\n")):
-            words = _WORD.findall(paragraph.lower())
-            # A paragraph this far from every notice would fail the comparison below whatever its score.
-            if sum(map(_KNOWN_WORDS.__contains__, words)) < MIN_SHARED * len(set(words)) or not words:
+        """The notices of a text; of overlapping ones of a family, the one that holds most. ``paragraph`` is the line it starts on."""
+        words = words_of(text)
+        taken: list[tuple[int, int, int, float, float]] = []
+        for held, start, end, template in sorted(self.candidates(words), key=lambda c: (-c[0], c[1])):
+            if any(template.label == label and start < to and at < end for at, to, label, _, _ in taken):
                 continue
-            odds = self._probabilities(ngrams(words))
-            best = int(odds[:-1].argmax())
-            if odds[best] >= self.threshold and (shared := self.shared(words, FAMILIES[best])) >= MIN_SHARED:
-                found.append({"paragraph": number, "family": FAMILIES[best], "probability": float(odds[best]), "shared": shared})
-        return found
+            odds = self._probabilities(ngrams(words[max(0, start - BESIDE):end + BESIDE]))
+            if odds[:-1].argmax() == template.label and odds[template.label] >= self.threshold:
+                taken.append((start, end, template.label, float(odds[template.label]), held / len(template.grams)))
+        if not taken:
+            return []
+        ends = list(accumulate(len(words_of(line)) for line in text.split("\n")))
+        return [{"paragraph": bisect_right(ends, start), "family": FAMILIES[label], "probability": odds, "shared": shared}
+                for start, _, label, odds, shared in sorted(taken)]
 
 
 def find_licences(docs: DataFrame, sample_paragraphs: int = SAMPLE_PARAGRAPHS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(doc_id, notices)`` for every row; ``notices`` lists paragraph number, family, probability and shared words.
+    """``(doc_id, notices)`` for every row; ``notices`` lists line number, family, probability and the share of the notice held.
 
     At most ``sample_paragraphs`` distinct paragraphs, picked by hash, teach the
-    unknown class; every paragraph of every document is judged.
+    unknown class; every document is searched whole.
     Null and empty texts have no notices. Other columns are ignored.
     """
     ship_package(docs.sparkSession)
