@@ -109,6 +109,18 @@ def test_leaked_items_are_found_whole_and_alone(spark):
     assert decontaminate.drop_contaminated(documents(spark, texts), bench.limit(0)).count() == len(texts)
 
 
+@pytest.mark.parametrize("sentences", [(13, 23), (40, 1), (4, 40), (1, 40), (20, 20, 2)])
+def test_items_with_one_changed_word_are_found(sentences):
+    item = " ".join(prose(50 + i, n) + "." for i, n in enumerate(sentences))
+    words = item.split()
+    index = decontaminate.ItemIndex([7], [item], 1, len(words), dict.fromkeys(decontaminate.words_of(item), 1))
+    whole = decontaminate.shingles(decontaminate.words_of(item))
+    for at in range(len(words)):
+        edited = " ".join([*words[:at], "changed", *words[at + 1:]])
+        share = len(whole & decontaminate.shingles(decontaminate.words_of(edited))) / len(whole)
+        assert len(index.leaks(prose(1, 90) + " " + edited + " " + prose(2, 90))) == (share >= 0.8)
+
+
 def test_search_returns_every_item_above_the_threshold():
     pick = random.Random(3)
     shares = {i: {w: pick.random() / 4 for w in pick.sample(range(60), 8)} for i in range(300)}

@@ -12,10 +12,11 @@ the most that its words could give any item; passages that cannot reach the
 threshold are never searched. In the others the search skips to items, and
 over blocks, that still can.
 
-What is retrieved is then verified on the words themselves: the item's question
-(all but its last sentence) and the item as a whole must share at least
-``min_overlap`` of their five-word shingles with the passage, and the answer
-(the last sentence) at least half of its words.
+What is retrieved is then verified on the words themselves: the item as a whole
+must share at least ``min_overlap`` of its five-word shingles with the passage,
+and its question (all but the last sentence) and its answer (the last sentence)
+each at least half of their words. One changed word breaks five shingles, which
+would be most of a short question, so the two parts are not judged by shingles.
 
 The index is built by Spark and sent to the tasks in shards of at most
 ``shard_items`` items, so what is broadcast has a fixed bound; more test items
@@ -41,6 +42,7 @@ from tradesight.session import ship_package
 
 K1, B = 1.2, 0.75
 MIN_SCORE, MIN_OVERLAP, MIN_ANSWER = 0.7, 0.8, 0.5
+LEAST_PART = 3
 SHINGLE_WORDS = 5
 BLOCK_POSTINGS = 64
 BLOCKS_AT_ONCE = 32
@@ -61,12 +63,20 @@ def shingles(words: list, size: int = SHINGLE_WORDS) -> set[tuple]:
 
 
 def question_and_answer(text: str) -> tuple[list[str], list[str]]:
-    """Words before the last sentence that has any, and of that sentence; one sentence is both."""
+    """Words before the last sentence that has any, and of that sentence; one sentence is both.
+
+    A last sentence of fewer than ``LEAST_PART`` words belongs to the one before, and
+    so short a question to its answer: a single changed word would be most of it.
+    """
     parts = [w for w in map(words_of, _SENTENCE_END.split(text)) if w]
-    if len(parts) < 2:
-        whole = parts[0] if parts else []
+    while len(parts) > 1 and len(parts[-1]) < LEAST_PART:
+        last = parts.pop()
+        parts[-1] = parts[-1] + last
+    question = [w for part in parts[:-1] for w in part]
+    if len(question) < LEAST_PART:
+        whole = [w for part in parts for w in part]
         return whole, whole
-    return [w for part in parts[:-1] for w in part], parts[-1]
+    return question, parts[-1]
 
 
 @dataclass
@@ -195,7 +205,7 @@ class ItemIndex:
             shares.append({self.words[word]: float(score / own) for word, score in scores.items()})
             question, answer = question_and_answer(text)
             self.wholes.append(shingles(numbers))
-            self.questions.append(shingles([self.words[w] for w in question]))
+            self.questions.append({self.words[w] for w in question})
             self.answers.append({self.words[w] for w in answer})
         self.parts = [LengthClass(step, {item: shares[item] for item in items}, len(self.words)) for step, items in sorted(by_length.items())]
 
@@ -211,18 +221,16 @@ class ItemIndex:
                 for i, x in sorted(found.items())]
 
     def _verify(self, passage: list[int], known: set[int], retrieved: list[tuple[int, float]], found: dict[int, tuple]) -> None:
-        """Keep the retrieved items whose question and answer are in the passage."""
+        """Keep the retrieved items that are in the passage, question and answer alike."""
         seen: dict[int, set] = {}
         for item, score in retrieved:
             size = min(SHINGLE_WORDS, len(next(iter(self.wholes[item]))))
-            short = min(SHINGLE_WORDS, len(next(iter(self.questions[item]))))
-            for n in (size, short):
-                if n not in seen:
-                    seen[n] = shingles(passage, n)
+            if size not in seen:
+                seen[size] = shingles(passage, size)
             whole = len(self.wholes[item] & seen[size]) / len(self.wholes[item])
-            question = len(self.questions[item] & seen[short]) / len(self.questions[item])
+            question = len(self.questions[item] & known) / len(self.questions[item])
             answer = len(self.answers[item] & known) / len(self.answers[item])
-            if min(whole, question) >= self.min_overlap and answer >= self.min_answer:
+            if whole >= self.min_overlap and min(question, answer) >= self.min_answer:
                 found[item] = max(found.get(item, (0.0,)), (score, question, answer))
 
 
