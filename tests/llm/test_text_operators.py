@@ -162,6 +162,13 @@ def test_local_search_empties_bins():
     assert all(sum(lengths[p] for p in b) <= 100 for b in packed)
 
 
+def test_local_search_leaves_nothing_out():
+    assert len(packing.improve([[0], [1]], [4090, 6], 4096)) == 1
+    lengths = [10, *[5] * 70, 6]
+    gain, out, into = packing._best_step([0], list(range(1, 72)), lengths, 1)
+    assert (gain, out, sum(lengths[p] for p in into)) == (1, [0], 11)
+
+
 def test_personal_data_matches_plain_patterns(spark):
     # Invented contact details.
     texts = [None, "", "a.b+c@x-y.example.org.c@d.org, x@y 1.2.3.4.5.6.7.8 999.1.1.1 éé 001.2.3.255", "\U0001f600 4111 1111-1111 1111 and 4111111111111112",

@@ -3,10 +3,10 @@
 Documents become token ids, closed by an end token; only those longer than a
 sequence are cut. Packing then works on lengths alone, in groups of bounded size
 that Spark deals out. Within a group a best-fit pass gives the first layout and a
-local search improves it: between two underfull sequences it moves a piece,
+local search improves it: between two sequences with room left it moves a piece,
 exchanges one for one or two for one, whenever that makes the fuller one fuller
 (the sum of squared fills rises), until the emptier ones run empty. Sequences
-that stay underfull go into the next round, where groups are fewer, until one
+that stay below ``FULL_SHARE`` go into the next round, where groups are fewer, until one
 group has seen them all. No step holds more than a group of lengths in a task.
 """
 
@@ -145,7 +145,7 @@ def best_fit(lengths: list[int], room: int) -> list[list[int]]:
 
 
 def improve(bins: list[list[int]], lengths: list[int], room: int, max_passes: int = 50) -> list[list[int]]:
-    """Local search over underfull bins (below ``FULL_SHARE``); returns the bins that are left, none empty.
+    """Local search over all bins with room left; returns the bins that are left, none empty.
 
     Each step takes one bin ``a`` and an emptier one ``b`` and gives ``a`` more
     tokens, within its gap: a piece of ``b``, or a longer piece or two pieces of
@@ -154,7 +154,7 @@ def improve(bins: list[list[int]], lengths: list[int], room: int, max_passes: in
     """
     fill = [sum(lengths[p] for p in b) for b in bins]
     for _ in range(max_passes):
-        order = sorted((k for k in range(len(bins)) if 0 < fill[k] < FULL_SHARE * room), key=fill.__getitem__, reverse=True)
+        order = sorted((k for k in range(len(bins)) if 0 < fill[k] < room), key=fill.__getitem__, reverse=True)
         changed = False
         for rank, a in enumerate(order):
             for b in reversed(order[rank + 1:]):
@@ -179,20 +179,38 @@ def improve(bins: list[list[int]], lengths: list[int], room: int, max_passes: in
 def _best_step(a: list[int], b: list[int], lengths: list[int], gap: int) -> tuple[int, list[int], list[int]] | None:
     """The exchange that fills most of ``a``'s gap: (tokens gained, pieces out of a, pieces into a)."""
     theirs = sorted((lengths[p], p) for p in b)
-    pairs = sorted((theirs[i][0] + theirs[j][0], theirs[i][1], theirs[j][1]) for i in range(len(theirs)) for j in range(i)) if len(b) <= 64 else []
     best = None
-    for out in (None, *a):
-        most = gap + (lengths[out] if out is not None else 0)
-        given = most - gap
-        for options in (theirs, pairs) if out is not None else (theirs,):
-            at = bisect_left(options, (most + 1,)) - 1
-            if at >= 0 and options[at][0] > given and (best is None or options[at][0] - given > best[0]):
-                best = (options[at][0] - given, [] if out is None else [out], list(options[at][1:]))
+    # Of equally long pieces one is tried.
+    for given, out in {0: None, **{lengths[p]: p for p in a}}.items():
+        most = gap + given
+        at = bisect_left(theirs, (most + 1,)) - 1
+        options = [(theirs[at][0], [theirs[at][1]])] if at >= 0 else []
+        if out is not None and (pair := _best_pair(theirs, most)):
+            options.append(pair)
+        for taken, into in options:
+            if taken > given and (best is None or taken - given > best[0]):
+                best = (taken - given, [] if out is None else [out], into)
                 if best[0] == gap:
                     return best
     return best
 
 
+def _best_pair(pieces: list[tuple[int, int]], most: int) -> tuple[int, list[int]] | None:
+    """The two of these (length, piece), shortest first, that together come closest to ``most`` from below."""
+    best, low, high = None, 0, len(pieces) - 1
+    while low < high:
+        total = pieces[low][0] + pieces[high][0]
+        if total > most:
+            high -= 1
+            continue
+        if best is None or total > best[0]:
+            best = (total, [pieces[low][1], pieces[high][1]])
+            if total == most:
+                break
+        low += 1
+    return best
+
+
 def pack_group(lengths: list[int], room: int) -> list[list[int]]:
     return improve(best_fit(lengths, room), lengths, room)
 
