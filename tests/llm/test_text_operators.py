@@ -240,6 +240,12 @@ def test_licence_texts_in_any_layout(spark):
     assert got == {0: [(0, "MIT"), (7, "MIT"), (10, "MIT")], 1: [(0, "MIT"), (7, "MIT"), (10, "MIT")], 2: [(0, "MIT")], 3: [(1, "MIT")], 4: [(0, "GPL")]}
 
 
+def test_licence_sample_is_not_alphabetical(spark):
+    rows = spark.createDataFrame([(f"{i:03}",) for i in range(190)], "paragraph string")
+    picked = [r[0] for r in licenses.pick_sample(rows, 100).collect()]
+    assert len(set(picked)) == 100 and max(picked) > "150"
+
+
 def test_toxicity_on_held_out_rows(spark):
     """Texts with an invented insult among ordinary words; a fold that is never learned from is told apart."""
     texts = [prose(i, 40) + (f" blarg{i % 5} " if i % 4 == 0 else " ") + prose(i + 9000, 40) for i in range(1200)]

@@ -209,6 +209,14 @@ class LicenceModel:
                 for start, _, label, odds, shared in sorted(taken)]
 
 
+def pick_sample(paragraphs: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` distinct paragraphs, picked and cut by hash, so that no part of the alphabet is left out."""
+    # One in so many by hash, so that only about the sample itself leaves the tasks.
+    one_in = max(1, paragraphs.count() // size)
+    hashed = F.xxhash64("paragraph")
+    return paragraphs.where(F.pmod(hashed, F.lit(one_in)) == 0).distinct().orderBy(hashed, "paragraph").limit(size)
+
+
 def find_licences(docs: DataFrame, sample_paragraphs: int = SAMPLE_PARAGRAPHS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, notices)`` for every row; ``notices`` lists line number, family, probability and the share of the notice held.
 
@@ -219,10 +227,7 @@ def find_licences(docs: DataFrame, sample_paragraphs: int = SAMPLE_PARAGRAPHS, i
     ship_package(docs.sparkSession)
     text = whole_text(quoted(docs, text_col))
     paragraphs = docs.select(F.explode(F.split(text, "\n")).alias("paragraph")).where(F.length("paragraph").between(1, 2000))
-    # One in so many by hash, so that only about the sample itself leaves the tasks.
-    one_in = max(1, paragraphs.count() // sample_paragraphs)
-    sample = paragraphs.where(F.pmod(F.xxhash64("paragraph"), F.lit(one_in)) == 0).distinct().orderBy("paragraph").limit(sample_paragraphs)
-    model = LicenceModel([r[0] for r in sample.collect()])
+    model = LicenceModel([r[0] for r in pick_sample(paragraphs, sample_paragraphs).collect()])
 
     @F.arrow_udf(FOUND)
     def search(texts: pa.Array) -> pa.Array:
