@@ -71,7 +71,7 @@ def test_times_ignore_the_session_zone(spark, zone):
     bars = spark.createDataFrame([("EURUSD", start + timedelta(minutes=m), Decimal(100), Decimal(101), Decimal(100 - m), Decimal(100), 1) for m in range(0, 121, 10)],
                                  "symbol string, bar_time timestamp_ntz, open decimal(18,5), high decimal(18,5), low decimal(18,5), close decimal(18,5), tick_volume long")
     levels = retracement.bar_levels(bars).where("level = 1").select("t", "n").collect()
-    assert {(r.t.hour, r.n) for r in levels} == {(2, 3), (3, 6), (4, 4)}
+    assert {(r.t % 24, r.n) for r in levels} == {(2, 3), (3, 6), (4, 4)}
 
 
 def test_an_empty_rerun_replaces_only_its_own_day(spark, tmp_dir):

@@ -82,10 +82,6 @@ def monthly_trade_scan(spark: SparkSession, stored: str, start: datetime = MONTH
     return rows.distinct()
 
 
-def raw_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "trade_ledger")
-
-
 TRADE_LEDGER_INGEST_SQL = """
 SELECT DISTINCT *, strftime(close_time, '%Y-%m') AS close_month FROM trade_ledger
 WHERE open_time IS NOT NULL AND open_time <= close_time"""

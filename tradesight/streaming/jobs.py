@@ -8,8 +8,9 @@ handles each micro-batch in ``foreachBatch``:
 * daily totals are recomputed from the store for just the business days the
   batch touched and written with dynamic partition overwrite. A row later than
   the lateness allowance (behind the stream's watermark) is therefore not
-  lost: its day is simply rerun in batch from the store, and the rerun is
-  logged in a ``late_days`` table.
+  lost: its day is simply rerun in batch from the store. The watermark that the
+  query reports for each batch tells which reruns came late; they are logged in
+  a ``late_days`` table.
 
 Progress lives in the checkpoint folder, so stopping and restarting a job
 resumes after the last committed batch. ``availableNow`` processes what has
@@ -20,14 +21,14 @@ query can run with a processing-time trigger.
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradesight import schemas
-from tradesight.functions.columns import business_day, hold_seconds, like
+from tradesight.functions.columns import BUSINESS_DAY_START_HOURS, business_day, hold_seconds, like
 from tradesight.operators import cash as cash_ops
 from tradesight.operators import trades as trade_ops
 from tradesight.operators.scalping import big_win_threshold, cent_symbol
@@ -44,15 +45,26 @@ MAIL = MailFilter()
 FILES_PER_BATCH = 64
 
 
+# The query keeps the reports of its last hundred batches; they are picked up well before that many are done.
+PROGRESS_SECONDS = 2
+
+
 def _stream(spark: SparkSession, source: str, schema, files_per_batch: int) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
-def run_available(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Process everything that has arrived, batch by batch, then stop.
+def with_lateness(df: DataFrame, event_time: str, allowance: timedelta) -> DataFrame:
+    """Declare the stream's watermark: the newest ``event_time`` seen so far, minus the allowance."""
+    return df.withColumn("event_time", F.col(event_time).cast("timestamp")).withWatermark(
+        "event_time", f"{int(allowance.total_seconds())} seconds")
+
+
+def run_available(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> dict[int, datetime]:
+    """Process everything that has arrived, batch by batch, then stop. Returns the watermark that held in each batch.
 
     Each micro-batch is read several times by its handler, so it is persisted
-    for the length of the handler and released afterwards.
+    for the length of the handler and released afterwards. Streams without a
+    watermark, and batches before the first one, are left out of the result.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -63,27 +75,30 @@ def run_available(df: DataFrame, handler: Callable[[DataFrame, int], None], chec
 
     query = (df.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
-    query.awaitTermination()
+    marks, running = {}, True
+    while running:
+        running = not query.awaitTermination(PROGRESS_SECONDS)
+        for progress in query.recentProgress:
+            mark = progress["eventTime"].get("watermark")
+            if mark and progress["numInputRows"]:
+                marks[progress["batchId"]] = datetime.fromisoformat(mark).replace(tzinfo=None)
+    return {batch: mark for batch, mark in marks.items() if mark > datetime(1970, 1, 1)}
 
 
-def _log_late(spark: SparkSession, days: DataFrame, out: str, batch_id: int, allowance: timedelta) -> None:
-    """Record business days of this batch that lie behind the watermark.
+def _note_days(days: DataFrame, out: str, batch_id: int) -> None:
+    """Record which business days got new rows in a batch."""
+    sinks.append_report(days.select("business_day").distinct().withColumn("batch_id", F.lit(batch_id).cast("long")), f"{out}/batch_days")
 
-    As in Structured Streaming, the watermark moves only between batches: it is
-    the newest business day seen by earlier batches (one small row per batch in
-    ``high_water``) minus the lateness allowance.
-    """
-    newest_here = days.agg(F.max("business_day")).first()[0]
-    if newest_here is None:
+
+def _log_late(spark: SparkSession, out: str, watermarks: dict[int, datetime]) -> None:
+    """Record the days that got rows although they had ended before their batch's watermark."""
+    days = read_if_exists(spark, f"{out}/batch_days")
+    if days is None or not watermarks:
         return
-    marks = read_if_exists(spark, f"{out}/high_water")
-    seen = marks.where(F.col("batch_id") < batch_id).agg(F.max("business_day")).first()[0] if marks is not None else None
-    if seen is not None:
-        late = days.where(F.col("business_day") < F.lit(seen - allowance)).withColumn("batch_id", F.lit(batch_id))
-        if not late.isEmpty():
-            sinks.append_report(late, f"{out}/late_days")
-    mark = spark.createDataFrame([(batch_id, newest_here)], "batch_id long, business_day date")
-    sinks.append_report(mark, f"{out}/high_water")
+    marks = spark.createDataFrame(list(watermarks.items()), "batch_id long, watermark timestamp_ntz")
+    ended = F.col("business_day").cast("timestamp_ntz") + F.make_interval(hours=F.lit(24 + BUSINESS_DAY_START_HOURS))
+    late = days.join(marks, "batch_id").where(ended <= F.col("watermark"))
+    sinks.append_report(late.select("business_day", "batch_id", "watermark"), f"{out}/late_days")
 
 
 def _rerun_days(spark: SparkSession, store: str, days: list, compute: Callable[[DataFrame], DataFrame],
@@ -129,11 +144,12 @@ def business_day_totals_stream(spark: SparkSession, source: str, out: str, files
             "ticket", "login", "business_group", "std_lots", "profit_usd",
             business_day(F.col("close_time")).alias("business_day"))
         fresh = append_new_keys(spark, rows, store, ["ticket"], ["business_day"])
-        _log_late(spark, fresh.select("business_day").distinct(), out, batch_id, allowance)
+        _note_days(fresh, out, batch_id)
         # All days of the batch, not only those of new rows: a replayed batch may have stored its rows but not its totals.
         _rerun_days(spark, store, touched_values(rows, "business_day"), _short_totals, totals)
 
-    run_available(_stream(spark, source, schemas.TRADE_LEDGER, files_per_batch), handle, f"{out}/_checkpoint")
+    trades = with_lateness(_stream(spark, source, schemas.TRADE_LEDGER, files_per_batch), "close_time", allowance)
+    _log_late(spark, out, run_available(trades, handle, f"{out}/_checkpoint"))
     return _read_or_empty(spark, totals, "business_day date, login bigint, business_group string, "
                                          "total_lots decimal(28,2), total_profit_usd decimal(28,2), trade_count bigint")
 
@@ -182,11 +198,12 @@ def ea_activity_stream(spark: SparkSession, source: str, out: str, pattern: str
         rows = batch.where(like(F.col("comment"), pattern)).select(
             "ticket", "login", "lots", "profit_usd", business_day(F.col("close_time")).alias("business_day"))
         fresh = append_new_keys(spark, rows, store, ["ticket"], ["business_day"])
-        _log_late(spark, fresh.select("business_day").distinct(), out, batch_id, allowance)
+        _note_days(fresh, out, batch_id)
         # All days of the batch, not only those of new rows: a replayed batch may have stored its rows but not its totals.
         _rerun_days(spark, store, touched_values(rows, "business_day"), _ea_totals, totals)
 
-    run_available(_stream(spark, source, schemas.TRADE_LEDGER, files_per_batch), handle, f"{out}/_checkpoint")
+    trades = with_lateness(_stream(spark, source, schemas.TRADE_LEDGER, files_per_batch), "close_time", allowance)
+    _log_late(spark, out, run_available(trades, handle, f"{out}/_checkpoint"))
     return _read_or_empty(spark, totals, "business_day date, login bigint, total_lots decimal(28,2), "
                                          "total_profit decimal(28,2), trade_count bigint")
 
@@ -210,18 +227,19 @@ def cash_daily_stream(spark: SparkSession, deposits_source: str, withdrawals_sou
     store, totals = f"{out}/movements", f"{out}/totals"
     dep = _stream(spark, deposits_source, schemas.CASH_DEPOSITS, files_per_batch)
     wd = _stream(spark, withdrawals_source, schemas.CASH_WITHDRAWALS, files_per_batch)
-    moves = cash_ops.movements(dep, wd, extra=("status",))
+    moves = cash_ops.movements(dep, wd, extra=("status",)).where(
+        (F.col("status") == "completed") & F.col("completion_time").isNotNull())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where((F.col("status") == "completed") & F.col("completion_time").isNotNull()).select(
+        rows = batch.select(
             "direction", "movement_id", "account_type", "usd_amount",
             business_day(F.col("completion_time")).alias("business_day"))
         fresh = append_new_keys(spark, rows, store, ["direction", "movement_id"], ["business_day"])
-        _log_late(spark, fresh.select("business_day").distinct(), out, batch_id, allowance)
+        _note_days(fresh, out, batch_id)
         # All days of the batch, not only those of new rows: a replayed batch may have stored its rows but not its totals.
         _rerun_days(spark, store, touched_values(rows, "business_day"), _cash_totals, totals)
 
-    run_available(moves, handle, f"{out}/_checkpoint")
+    _log_late(spark, out, run_available(with_lateness(moves, "completion_time", allowance), handle, f"{out}/_checkpoint"))
     return _read_or_empty(spark, totals, "business_day date, account_type int, deposits decimal(28,2), "
                                          "withdrawals decimal(28,2), n_deposits bigint, n_withdrawals bigint, "
                                          "net decimal(28,2)")
