@@ -2,40 +2,30 @@
 
 Trades are first collapsed to one row per (login, symbol, cmd, open_time) with
 a count, so an account firing many orders at one instant costs one row. Pairs
-are then found by an equi-join on (symbol, cmd, 2-second bucket) against the
-neighbouring buckets, which only emits pairs that are at most one bucket
-apart; the exact gap is checked after the join. Linked logins are grouped
+are then found by an equi-join on (symbol, cmd, time bucket), in blocks where a
+bucket is crowded; the exact gap is checked after the join. Linked logins are grouped
 into connected components by iterated minimum-label propagation with pointer
 jumping, staging each round as a table to keep the plan short.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradesight.functions.columns import seconds_between
+from tradesight.operators.pairing import epoch_micros, join_in_blocks, own_bucket, reached_buckets
 from tradesight.session import stage
 
-_EPOCH = datetime(1970, 1, 1)
-
-
-def _micros(ts) -> F.Column:
-    return (seconds_between(F.lit(_EPOCH), ts) * 1_000_000).cast("bigint")
-
-
 def link_edges(trades: DataFrame, min_pairs: int = 5, max_gap_seconds: int = 2) -> DataFrame:
     """Login pairs ``(src < dst)`` with at least ``min_pairs`` trade pairs opened within the gap."""
     gap = max_gap_seconds * 1_000_000
     per = trades.groupBy("login", "symbol", "cmd", "open_time").agg(F.count(F.lit(1)).alias("n"))
-    per = per.withColumn("us", _micros(F.col("open_time"))).withColumn("bucket", F.floor(F.col("us") / F.lit(gap)))
-    a = per.select(F.col("login").alias("src"), "symbol", "cmd", "bucket", F.col("us").alias("us_a"), F.col("n").alias("n_a"))
-    b = per.select(F.col("login").alias("dst"), "symbol", "cmd", F.explode(F.array(
-        F.col("bucket") - 1, F.col("bucket"), F.col("bucket") + 1)).alias("bucket"),
-        F.col("us").alias("us_b"), F.col("n").alias("n_b"))
-    pairs = a.join(b, ["symbol", "cmd", "bucket"]).where(
+    per = stage(per.withColumn("us", epoch_micros(F.col("open_time"))).drop("open_time"))
+    a = per.select(F.col("login").alias("src"), "symbol", "cmd", own_bucket(F.col("us"), gap).alias("bucket"),
+                   F.col("us").alias("us_a"), F.col("n").alias("n_a"))
+    b = per.select(F.col("login").alias("dst"), "symbol", "cmd", F.explode(reached_buckets(F.col("us"), gap)).alias("bucket"),
+                   F.col("us").alias("us_b"), F.col("n").alias("n_b"))
+    pairs = join_in_blocks(a, b, ["symbol", "cmd", "bucket"]).where(
         (F.col("src") < F.col("dst")) & (F.abs(F.col("us_a") - F.col("us_b")) <= gap))
     return (pairs.groupBy("src", "dst").agg(F.sum(F.col("n_a") * F.col("n_b")).alias("pairs"))
             .where(F.col("pairs") >= min_pairs).select("src", "dst"))

@@ -18,7 +18,7 @@ from tradesight.operators.store import upsert_latest
 from tradesight.params import MonthlyScanWindow
 from tradesight.session import run_dir
 from tradesight.sources import sinks
-from tradesight.sources.tables import month_key, read_table, scan_monthly_trades, table_path
+from tradesight.sources.tables import month_key, scan_monthly_trades, table_path
 
 MONTHLY = MonthlyScanWindow()
 
