@@ -53,6 +53,11 @@ def _stream(spark: SparkSession, source: str, schema, files_per_batch: int) -> D
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
+def ledger_stream(spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """CRM trade rows as their files land."""
+    return _stream(spark, source, schemas.TRADE_LEDGER, files_per_batch)
+
+
 def with_lateness(df: DataFrame, event_time: str, allowance: timedelta) -> DataFrame:
     """Declare the stream's watermark: the newest ``event_time`` seen so far, minus the allowance."""
     return df.withColumn("event_time", F.col(event_time).cast("timestamp")).withWatermark(
@@ -120,7 +125,7 @@ def trade_ingest_stream(spark: SparkSession, source: str, out: str, files_per_ba
         append_new_keys(spark, good, table, ["ticket"], ["close_month"])
         append_new_keys(spark, bad, quarantine, ["ticket"], ["close_month"])
 
-    run_available(_stream(spark, source, schemas.TRADE_LEDGER, files_per_batch), handle, f"{out}/_checkpoint")
+    run_available(ledger_stream(spark, source, files_per_batch), handle, f"{out}/_checkpoint")
     stored = T.StructType([*schemas.TRADE_LEDGER.fields, T.StructField("close_month", T.StringType())])
     return sinks.read_stored(spark, table, stored)
 
@@ -148,13 +153,13 @@ def business_day_totals_stream(spark: SparkSession, source: str, out: str, files
         # All days of the batch, not only those of new rows: a replayed batch may have stored its rows but not its totals.
         _rerun_days(spark, store, touched_values(rows, "business_day"), _short_totals, totals)
 
-    trades = with_lateness(_stream(spark, source, schemas.TRADE_LEDGER, files_per_batch), "close_time", allowance)
+    trades = with_lateness(ledger_stream(spark, source, files_per_batch), "close_time", allowance)
     _log_late(spark, out, run_available(trades, handle, f"{out}/_checkpoint"))
-    return _read_or_empty(spark, totals, "business_day date, login bigint, business_group string, "
+    return read_or_empty(spark, totals, "business_day date, login bigint, business_group string, "
                                          "total_lots decimal(28,2), total_profit_usd decimal(28,2), trade_count bigint")
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The stream's stored output, or an empty table of that schema when nothing qualified yet."""
     return sinks.read_stored(spark, path, T.StructType.fromDDL(schema))
 
@@ -175,8 +180,8 @@ def big_win_alert_stream(spark: SparkSession, source: str, out: str, files_per_b
                            month_key(F.col("close_time")).alias("close_month"))
         append_new_keys(spark, rows, alerts, ["ticket"], ["close_month"])
 
-    run_available(_stream(spark, source, schemas.TRADE_LEDGER, files_per_batch), handle, f"{out}/_checkpoint")
-    return _read_or_empty(spark, alerts, "ticket bigint, login bigint, symbol string, hold_seconds bigint, "
+    run_available(ledger_stream(spark, source, files_per_batch), handle, f"{out}/_checkpoint")
+    return read_or_empty(spark, alerts, "ticket bigint, login bigint, symbol string, hold_seconds bigint, "
                                          "profit_usd decimal(18,2), close_time timestamp_ntz, alerted_at timestamp")
 
 
@@ -202,9 +207,9 @@ def ea_activity_stream(spark: SparkSession, source: str, out: str, pattern: str
         # All days of the batch, not only those of new rows: a replayed batch may have stored its rows but not its totals.
         _rerun_days(spark, store, touched_values(rows, "business_day"), _ea_totals, totals)
 
-    trades = with_lateness(_stream(spark, source, schemas.TRADE_LEDGER, files_per_batch), "close_time", allowance)
+    trades = with_lateness(ledger_stream(spark, source, files_per_batch), "close_time", allowance)
     _log_late(spark, out, run_available(trades, handle, f"{out}/_checkpoint"))
-    return _read_or_empty(spark, totals, "business_day date, login bigint, total_lots decimal(28,2), "
+    return read_or_empty(spark, totals, "business_day date, login bigint, total_lots decimal(28,2), "
                                          "total_profit decimal(28,2), trade_count bigint")
 
 
@@ -240,7 +245,7 @@ def cash_daily_stream(spark: SparkSession, deposits_source: str, withdrawals_sou
         _rerun_days(spark, store, touched_values(rows, "business_day"), _cash_totals, totals)
 
     _log_late(spark, out, run_available(with_lateness(moves, "completion_time", allowance), handle, f"{out}/_checkpoint"))
-    return _read_or_empty(spark, totals, "business_day date, account_type int, deposits decimal(28,2), "
+    return read_or_empty(spark, totals, "business_day date, account_type int, deposits decimal(28,2), "
                                          "withdrawals decimal(28,2), n_deposits bigint, n_withdrawals bigint, "
                                          "net decimal(28,2)")
 
