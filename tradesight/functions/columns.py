@@ -3,7 +3,9 @@ so they run inside whole-stage code generation."""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -71,13 +73,12 @@ def signed_share(numerator: Column, denominator: Column) -> Column:
     )
 
 
-def in_date_window(ts: Column, start, end=None) -> Column:
-    """Half-open window on calendar dates: from ``start`` 00:00 included to ``end`` 00:00 excluded.
+def in_date_window(ts: Column, start: date | None, end: date | None = None) -> Column:
+    """Half-open window on calendar dates: from ``start`` 00:00 included to ``end`` 00:00 excluded; None leaves a side open.
 
     The bare timestamp is compared with midnight bounds, so a date predicate
     still prunes Parquet row groups.
     """
-    cond = ts >= F.lit(datetime(start.year, start.month, start.day))
-    if end is not None:
-        cond = cond & (ts < F.lit(datetime(end.year, end.month, end.day)))
-    return cond
+    bounds = [ts >= F.lit(datetime(start.year, start.month, start.day))] if start else []
+    bounds += [ts < F.lit(datetime(end.year, end.month, end.day))] if end else []
+    return reduce(and_, bounds, F.lit(True))
