@@ -11,11 +11,10 @@ opened. No trade's state is therefore dropped by age.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -31,27 +30,21 @@ MEETING = "login_a long, login_b long, known long"
 ALERT = "login_a long, login_b long, reached long"
 
 
-def matches(seen: pd.DataFrame, new: pd.DataFrame, gap: int, wanted: int) -> pd.DataFrame:
-    """Matches that ``new`` trades bring among trades of one symbol, direction and minute.
+def matches(seen: list[tuple], new: list[tuple], gap: int) -> dict[tuple[int, int], list[int]]:
+    """Matches that ``new`` trades bring among trades of one symbol, direction and minute: the moments they became known, by pair of logins.
 
     A trade opened shortly before the next minute also visits that one; two
-    visitors have met in their own minute already. Of each pair of logins the
-    first ``wanted`` moments are enough to find its alert.
+    visitors have met in their own minute already.
     """
-    trades = pd.concat([seen.assign(new=False), new.assign(new=True)]).sort_values("opened", kind="stable")
-    opened = trades["opened"].to_numpy()
-    # Each trade with those after it that were opened within the gap.
-    reach = np.searchsorted(opened, opened + gap, side="right") - np.arange(len(opened)) - 1
-    first = np.repeat(np.arange(len(opened)), reach)
-    second = first + 1 + np.arange(len(first)) - np.repeat(np.cumsum(reach) - reach, reach)
-    column = {c: trades[c].to_numpy() for c in ("login", "synced", "at_home", "new")}
-    met = ((column["login"][first] != column["login"][second]) & (column["new"][first] | column["new"][second])
-           & (column["at_home"][first] | column["at_home"][second]))
-    first, second = first[met], second[met]
-    one, other = column["login"][first], column["login"][second]
-    found = pd.DataFrame({"login_a": np.minimum(one, other), "login_b": np.maximum(one, other),
-                          "known": np.maximum(column["synced"][first], column["synced"][second])})
-    return found.sort_values("known").groupby(["login_a", "login_b"]).head(wanted)
+    trades = sorted([(t[2], False, t) for t in seen] + [(t[2], True, t) for t in new])
+    found, start = defaultdict(list), 0
+    for i, (opened, fresh, (_, login, _, synced, at_home)) in enumerate(trades):
+        while trades[start][0] < opened - gap:
+            start += 1
+        for _, other_fresh, (_, other, _, other_synced, other_at_home) in trades[start:i]:
+            if other != login and (fresh or other_fresh) and (at_home or other_at_home):
+                found[min(login, other), max(login, other)].append(max(synced, other_synced))
+    return found
 
 
 class Meetings(StatefulProcessor):
@@ -63,14 +56,15 @@ class Meetings(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.trades = handle.getListState("trades", TRADE)
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        new = pd.concat(rows)[["ticket", "login", "opened", "synced", "at_home"]].drop_duplicates("ticket")
-        seen = pd.DataFrame(list(self.trades.get()), columns=new.columns).astype(new.dtypes)
-        new = new[~new["ticket"].isin(seen["ticket"])]  # a repeated row adds nothing
-        if len(new):
-            self.trades.appendList(list(new.astype(object).itertuples(index=False, name=None)))
-            if len(new) + len(seen) > 1:
-                yield matches(seen, new, self.gap, self.wanted)
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        seen = [tuple(t) for t in self.trades.get()]
+        known = {t[0] for t in seen}  # a repeated row adds nothing
+        new = {r.ticket: (r.ticket, r.login, r.opened, r.synced, r.at_home) for r in rows if r.ticket not in known}
+        if new:
+            self.trades.appendList(list(new.values()))
+            for (login_a, login_b), moments in matches(seen, list(new.values()), self.gap).items():
+                for moment in sorted(moments)[:self.wanted]:  # no later one can be the pair's last needed match
+                    yield Row(login_a=login_a, login_b=login_b, known=moment)
 
     def close(self) -> None:
         pass
@@ -85,14 +79,13 @@ class PairAlerts(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.moments = handle.getValueState("moments", "known array<long>")
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         before = list(self.moments.get()[0]) if self.moments.exists() else []
-        if len(before) >= self.wanted:  # alerted already
-            return
-        known = sorted([*before, *(int(k) for batch in rows for k in batch["known"])])[:self.wanted]
-        self.moments.update((known,))
-        if len(known) == self.wanted:
-            yield pd.DataFrame({"login_a": [key[0]], "login_b": [key[1]], "reached": [known[-1]]})
+        if len(before) < self.wanted:  # else alerted already
+            known = sorted([*before, *(r.known for r in rows)])[:self.wanted]
+            self.moments.update((known,))
+            if len(known) == self.wanted:
+                yield Row(login_a=key[0], login_b=key[1], reached=known[-1])
 
     def close(self) -> None:
         pass
@@ -107,8 +100,8 @@ def copy_alerts(trades: DataFrame, min_matches: int = 5, max_gap_seconds: int =
     places = F.array(F.struct(home.alias("minute"), F.lit(True).alias("at_home")),
                      F.struct(F.floor((F.col("opened") + gap) / MINUTE).alias("minute"), F.lit(False).alias("at_home")))
     placed = rows.withColumn("place", F.explode(F.filter(places, lambda p: p["at_home"] | (p["minute"] > home)))).select("*", "place.*").drop("place")
-    met = placed.groupBy("symbol", "cmd", "minute").transformWithStateInPandas(Meetings(gap, min_matches), MEETING, "Append", "None")
-    return met.groupBy("login_a", "login_b").transformWithStateInPandas(PairAlerts(min_matches), ALERT, "Append", "None")
+    met = placed.groupBy("symbol", "cmd", "minute").transformWithState(Meetings(gap, min_matches), MEETING, "Append", "None")
+    return met.groupBy("login_a", "login_b").transformWithState(PairAlerts(min_matches), ALERT, "Append", "None")
 
 
 def copy_alert_stream(spark: SparkSession, source: str, out: str, min_matches: int = 5, max_gap_seconds: int = 2,
