@@ -240,6 +240,25 @@ def test_licence_texts_in_any_layout(spark):
     assert got == {0: [(0, "MIT"), (7, "MIT"), (10, "MIT")], 1: [(0, "MIT"), (7, "MIT"), (10, "MIT")], 2: [(0, "MIT")], 3: [(1, "MIT")], 4: [(0, "GPL")]}
 
 
+def test_related_licences_are_told_apart(spark):
+    """Notices of close relatives get their own family; denials and unknown licences none."""
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} License as published by the Free Software Foundation"
+    notices = {
+        gnu.format("General Public"): "GPL", gnu.format("Lesser General Public"): "LGPL", gnu.format("Affero General Public"): "AGPL",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": "CC-BY-ND",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY",
+        "Licensed under CC BY-SA 4.0": "CC-BY-SA", "Licensed under CC BY-ND 4.0": "CC-BY-ND", "Licensed under CC BY 4.0": "CC-BY", "Licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA",
+        "This file is subject to the terms of the Mozilla Public License, v. 2.0.": "MPL-2.0", "Released under the ISC license.": "ISC",
+        "// SPDX-License-Identifier: MIT": "MIT", "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL", "SPDX-License-Identifier: Zlib": None,
+        "This software is not licensed under the Apache License, Version 2.0.": None, "It was not released under the MIT License.": None,
+        "Licensed under the Made-Up Public License.": None,
+    }
+    texts = [prose(i, 30) + "\n" + notice + "\n" + prose(i + 50, 30) for i, notice in enumerate(notices)]
+    got = {r.doc_id: {n.family for n in r.notices} for r in licenses.find_licences(documents(spark, texts)).collect()}
+    assert {n: got[i] for i, n in enumerate(notices)} == {n: {family} - {None} for n, family in notices.items()}
+
+
 def test_licence_sample_is_not_alphabetical(spark):
     rows = spark.createDataFrame([(f"{i:03}",) for i in range(190)], "paragraph string")
     picked = [r[0] for r in licenses.pick_sample(rows, 100).collect()]

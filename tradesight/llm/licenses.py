@@ -8,8 +8,11 @@ template's one- and two-word n-grams; words around or between them do no harm.
 The passage becomes its hashed n-grams, and a logistic regression with one output
 per licence family scores them. It is trained on the templates, damaged at random,
 against paragraphs of the documents at hand. A passage is reported when the family
-predicted is the template's, above a threshold that paragraphs of those documents,
-held out of the training, almost never reach.
+predicted is the template's and the families together reach a threshold that
+paragraphs of those documents, held out of the training, almost never reach.
+Related licences share most of their words; the passage must also name the same
+ones as the template ("lesser", "SA"). Denials ("not licensed under ...") and
+licences of other families are shown to the model as unknown.
 """
 
 from __future__ import annotations
@@ -37,6 +40,11 @@ NOTICES = {
         "Licensed under Apache 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
     ),
+    "AGPL": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation.",
+        "Licensed under the AGPL.",
+    ),
     "BSD": (
         "Released under the BSD License.",
         "Released under BSD License.",
@@ -52,18 +60,61 @@ NOTICES = {
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
         "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this Creative Commons Attribution-NonCommercial 4.0 International Public License (\"Public License\").",
     ),
+    "CC-BY-NC-ND": (
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ),
+    "CC-BY-NC-SA": (
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ),
+    "CC-BY-ND": (
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ),
+    "CC-BY-SA": (
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    ),
     "GPL": (
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
     ),
+    "ISC": (
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    "LGPL": (
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation.",
+        "Licensed under the LGPL.",
+    ),
     "MIT": (
         "Released under the MIT License.",
         "Released under MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction.",
     ),
+    "MPL-2.0": (
+        "Licensed under the Mozilla Public License, version 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    ),
+}
+# Standard identifiers, as in "SPDX-License-Identifier: MIT".
+SPDX = {
+    "AGPL": ("AGPL-3.0-only", "AGPL-3.0-or-later"), "Apache-2.0": ("Apache-2.0",), "BSD": ("BSD-2-Clause", "BSD-3-Clause"),
+    "CC-BY": ("CC-BY-4.0",), "CC-BY-NC": ("CC-BY-NC-4.0",), "CC-BY-NC-ND": ("CC-BY-NC-ND-4.0",), "CC-BY-NC-SA": ("CC-BY-NC-SA-4.0",),
+    "CC-BY-ND": ("CC-BY-ND-4.0",), "CC-BY-SA": ("CC-BY-SA-4.0",), "GPL": ("GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later"),
+    "ISC": ("ISC",), "LGPL": ("LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later"), "MIT": ("MIT",), "MPL-2.0": ("MPL-2.0",),
 }
+# Words that tell related licences apart.
+TELLING = frozenset(("affero", "agpl", "apache", "bsd", "gpl", "isc", "lesser", "lgpl", "mit", "mozilla", "mpl", "nc", "nd",
+                     "noderivatives", "noncommercial", "sa", "sharealike"))
+# Licences of other families, and ways to deny one: both belong to the unknown class.
+OTHER_LICENCES = ("Artistic-2.0", "BSL-1.0", "CC0-1.0", "EPL-2.0", "EUPL-1.2", "OFL-1.1", "Unlicense", "WTFPL", "Zlib")
+DENIALS = ("not", "is not", "never", "no longer", "was not")
 # Full licence texts, one file each in licence_texts.
-TEXTS = {"Apache-2.0": ("Apache-2.0",), "BSD": ("BSD",), "GPL": ("GPL-2", "GPL-3"), "MIT": ("MIT",)}
+TEXTS = {"Apache-2.0": ("Apache-2.0",), "BSD": ("BSD",), "GPL": ("GPL-2", "GPL-3"), "LGPL": ("LGPL-2.1", "LGPL-3"), "MIT": ("MIT",), "MPL-2.0": ("MPL-2.0",)}
 FAMILIES = tuple(NOTICES)
 BUCKETS = 1 << 16
 SAMPLE_PARAGRAPHS = 6000
@@ -86,11 +137,23 @@ def ngrams(words: list[str]) -> list[int]:
     return sorted({zlib.crc32(g.encode()) % BUCKETS for g in [*words, *map(" ".join, zip(words, words[1:], strict=False))]})
 
 
+def short_notices() -> list[tuple[int, list[str]]]:
+    """Family number and words of every customary notice and standard identifier."""
+    lines = {family: [*NOTICES[family], *[f"SPDX-License-Identifier: {name}" for name in SPDX[family]]] for family in FAMILIES}
+    return [(label, words_of(line)) for label, family in enumerate(FAMILIES) for line in lines[family]]
+
+
+def near_misses() -> list[list[str]]:
+    """Denied notices, and notices of licences that are no family here."""
+    found = [[*denial.split(), *words] for denial in DENIALS for _, words in short_notices()]
+    return found + [words_of(f"{start} {name}") for name in OTHER_LICENCES
+                    for start in ("SPDX-License-Identifier:", "Licensed under", "Released under the", "This work is licensed under the")]
+
+
 def template_words() -> list[tuple[int, list[str]]]:
     """Family number and words of every short notice and every paragraph of the full texts."""
-    found = []
+    found = short_notices()
     for label, family in enumerate(FAMILIES):
-        found += [(label, words_of(notice)) for notice in NOTICES[family]]
         for name in TEXTS.get(family, ()):
             text = (Path(__file__).parent / "licence_texts" / f"{name}.txt").read_text(encoding="utf-8")
             found += [(label, words) for words in map(words_of, re.split(r"\n\s*\n", text)) if len(words) >= LEAST_WORDS]
@@ -102,6 +165,7 @@ class Template:
 
     def __init__(self, label: int, words: list[str]):
         self.label, self.words, self.reach = label, words, 2 * len(words)
+        self.telling = TELLING.intersection(words)
         self.grams = {*words, *zip(words, words[1:], strict=False)}
         self.least = ceil(MIN_SHARED * len(self.grams) - 1e-9)
         # Single words alone can't make up the share; at least so many pairs are needed.
@@ -136,7 +200,7 @@ class Template:
 class LicenceModel:
     """Logistic regression over n-gram buckets; the last output is the unknown class."""
 
-    def __init__(self, others: list[str], seed: int = 7, epochs: int = 5, rate: float = 0.5, copies: int = 240):
+    def __init__(self, others: list[str], seed: int = 7, epochs: int = 8, rate: float = 0.5, copies: int = 240):
         """``others`` are paragraphs taken to be no notices; those that hold one, or are a piece of one, are left out.
 
         Each family is shown about ``copies`` damaged notices, and each of its notices 20 times at least.
@@ -152,8 +216,11 @@ class LicenceModel:
         rows, labels = [], []
         for label, words in notices:
             for copy in range(max(20, copies // int(sizes[label]))):
-                rows.append(ngrams([w for w in words if copy == 0 or rng.random() > 0.1]))
+                rows.append(ngrams([w for w in words if copy == 0 or w in TELLING or rng.random() > 0.1]))
                 labels.append(label)
+        for words in near_misses() * 10:
+            rows.append(ngrams([w for i, w in enumerate(words) if i < 2 or rng.random() > 0.1]))
+            labels.append(len(FAMILIES))
         plain = [w for w in map(words_of, others) if w and not self._from_notice(w)]
         rng.shuffle(plain)
         aside, plain = plain[:len(plain) // 3], plain[len(plain) // 3:]
@@ -170,7 +237,7 @@ class LicenceModel:
                 step = rate / (1 + epoch) / np.sqrt(len(rows[i]))
                 self.weights[rows[i]] -= step * slope
                 self.bias -= 0.1 * step * slope
-        reached = np.array([self._probabilities(ngrams(w))[:-1].max() for w in aside] or [0.0])
+        reached = np.array([1 - self._probabilities(ngrams(w))[-1] for w in aside] or [0.0])
         self.threshold = max(0.5, float(np.quantile(reached, 1 - FALSE_ALARMS)))
 
     def _probabilities(self, grams: list[int]) -> np.ndarray:
@@ -197,10 +264,11 @@ class LicenceModel:
         words = words_of(text)
         taken: list[tuple[int, int, int, float, float]] = []
         for held, start, end, template in sorted(self.candidates(words), key=lambda c: (-c[0], c[1])):
-            if any(template.label == label and start < to and at < end for at, to, label, _, _ in taken):
+            if template.telling != TELLING.intersection(words[start:end]) or any(
+                    template.label == label and start < to and at < end for at, to, label, _, _ in taken):
                 continue
             odds = self._probabilities(ngrams(words[max(0, start - BESIDE):end + BESIDE]))
-            if odds[:-1].argmax() == template.label and odds[template.label] >= self.threshold:
+            if odds[:-1].argmax() == template.label and 1 - odds[-1] >= self.threshold:
                 taken.append((start, end, template.label, float(odds[template.label]), held / len(template.grams)))
         if not taken:
             return []
