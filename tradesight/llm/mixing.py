@@ -28,6 +28,7 @@ WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 BLOCK_WORDS = 64
 SHARD_SLOTS = 4096
+TASK_SLOTS = 1 << 18
 MAX_SOURCES = 100_000
 SEED = 42
 
@@ -127,7 +128,9 @@ def _slots(spark: SparkSession, blocks: np.ndarray, expected: np.ndarray, max_re
                                     "slots": counts.sum(), "blocks": blocks[drawn]})
 
     drawn = stage(spark.range(shards).mapInPandas(draw, "source_no long, shard long, n long, place long, slots long, blocks long"))
-    numbers = sum_before(drawn, "source_no", "shard", "n", "earlier").withColumn("i", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+    # A shard's few rows become thousands of slots, so they are spread by the slots to come, not by their own size.
+    numbers = sum_before(drawn, "source_no", "shard", "n", "earlier").repartition(total // TASK_SLOTS + 1, "shard", "source_no").withColumn(
+        "i", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
     turn = (F.col("earlier") + F.col("i")) % F.col("blocks")
     again = F.floor((F.col("earlier") + F.col("i")) / F.col("blocks"))
     # A draw may ask for a few blocks more than the repeats allow; those slots stay empty.
