@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from tradesight.llm.common import quoted, table, whole_text
 from tradesight.llm.url_filter import url_host
+from tradesight.session import stage
 
 MAX_SHARE = 0.1
 MIN_PAGES = 3
-HOST_SHARES = 32
+SHARE_PAGES = 1000
 _UNSEEN = r"(?is)<(script|style|noscript|template)\b[^>]*+>.*?</\1\s*>|<!--.*?-->"
 _BREAKS = r"(?i)<(?:/?(?:p|div|li|ul|ol|nav|h[1-6]|tr|td|th|table|article|section|header|footer|aside|main|title|head|body|html|a|form|pre|blockquote)\b[^>]*+|br\b[^>]*+|!doctype[^>]*+)>"
 _TAGS = r"<[^>]*+>"
@@ -26,7 +27,7 @@ _TAGS = r"<[^>]*+>"
 def html_lines(html: Column) -> Column:
     """The visible text of a page as an array of trimmed lines, none empty."""
     text = F.regexp_replace(F.regexp_replace(F.regexp_replace(html, _UNSEEN, ""), _BREAKS, "\n"), _TAGS, "")
-    return F.filter(F.transform(F.split(text, "\n"), F.trim), lambda x: x != "")
+    return F.filter(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), lambda x: x != "")
 
 
 def site_boilerplate(pages: DataFrame, max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
@@ -51,9 +52,11 @@ def drop_site_lines(pages: DataFrame, max_share: float = MAX_SHARE, min_pages: i
                        html_lines(whole_text(quoted(pages, "html"))).alias("lines"))
     listed = site_boilerplate(cut, max_share, min_pages)
     kept = F.filter("lines", lambda x: ~F.array_contains("boilerplate", F.xxhash64(x)))
-    # A host may have a large share of all pages: its pages go to several tasks, each with a copy of the short list.
-    dealt = cut.withColumn("share", F.pmod(F.xxhash64("page_id", F.size("lines")), F.lit(HOST_SHARES)).cast("int"))
-    copies = listed.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(HOST_SHARES - 1))))
+    # A host may have a large share of all pages: they go to as many tasks as they need, each with a copy of the short list.
+    large = stage(cut.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / SHARE_PAGES).cast("int").alias("shares")).where(F.col("shares") > 1))
+    shares = F.coalesce("shares", F.lit(1))
+    dealt = cut.join(large, "host", "left").withColumn("share", F.pmod(F.xxhash64("page_id", F.size("lines")), shares).cast("int")).drop("shares")
+    copies = listed.join(large, "host", "left").withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1))).drop("shares")
     cleaned = dealt.join(copies, ["host", "share"], "left").withColumn("kept", F.when(F.col("boilerplate").isNull(), F.col("lines")).otherwise(kept))
     return cleaned.select("page_id", "host", F.array_join("kept", "\n").alias("text"), F.size("lines").alias("lines"),
                           (F.size("lines") - F.size("kept")).alias("dropped"))
