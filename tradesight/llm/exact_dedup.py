@@ -1,17 +1,15 @@
 """Exact copies, found through an extendible-hash index kept in shared files.
 
-Every distinct text is one entry of the index, keyed by a 64-bit hash. Before
-anything is shuffled, copies are folded into their entry (map-side
-aggregation), so a text held by a third of all rows costs one entry per task.
-Grouping is by hash *and* text: texts whose hashes collide are compared byte
-by byte and become separate links of that hash's chain.
-
-The directory says which range of hash values is a bucket. Starting from one
-bucket for everything, a bucket with more than ``bucket_rows`` entries is split
-in two by its next hash bit, and the directory doubles with it, up to
-``max_depth`` bits. The entries are then dealt out by bucket, so each owner
-task writes whole key ranges, sorted by hash, and a reader of a few hashes
-skips most of the files.
+The directory comes first, from the texts' 64-bit hashes alone. It says which range
+of hash values is a bucket: starting from one bucket for everything, a bucket with
+more than ``bucket_rows`` hashes is split in two by its next hash bit, and the
+directory doubles with it, up to ``max_depth`` bits.
+
+Every text then goes to its bucket. Copies are folded into one entry, already before
+anything is shuffled, so a text held by a third of all rows costs one entry per
+task. Entries are told apart by their bytes: texts whose hashes collide become
+separate links of that hash's chain. Each owner task writes whole buckets, sorted by
+hash, so a reader of a few hashes skips most of the files.
 """
 
 from __future__ import annotations
@@ -47,25 +45,27 @@ def directory(keys: DataFrame, bucket_rows: int = BUCKET_ROWS, max_depth: int =
         f"shiftleft(shiftright(slot, {max_depth} - depth), {max_depth} - depth)"))
 
 
-def distinct_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(key, text, keep_id, group_size)``: one row per distinct text, with the largest id that has it."""
-    entries = docs.select(F.xxhash64(whole_text(quoted(docs, text_col))).alias("key"),
-                          whole_text(quoted(docs, text_col)).alias("text"), quoted(docs, id_col).alias("id"))
-    return entries.groupBy("key", "text").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-
-
 def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bucket_rows: int = BUCKET_ROWS,
-                max_depth: int = MAX_DEPTH) -> DataFrame:
+                max_depth: int = MAX_DEPTH, keep_rows: bool = False) -> DataFrame:
     """Write the index to a new folder of the shared storage and return it.
 
-    Columns: bucket, key, text_sha256 (of the UTF-8 text), keep_id, group_size.
+    Columns: bucket, key, text_sha256 (of the UTF-8 text), keep_id, group_size. With
+    ``keep_rows`` also text and row (the kept row's other columns, and whether
+    its text was null).
     """
     spark = docs.sparkSession
-    links = stage(distinct_texts(docs, id_col, text_col).select(
-        "key", F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"), "keep_id", "group_size"))
-    slots = directory(links.select("key"), bucket_rows, max_depth)
-    index = links.withColumn("slot", F.shiftrightunsigned("key", 64 - max_depth)).join(
-        slots.select("slot", "bucket"), "slot").select("bucket", "key", "text_sha256", "keep_id", "group_size")
+    text = whole_text(quoted(docs, text_col))
+    buckets = stage(directory(docs.select(F.xxhash64(text).alias("key")).distinct(), bucket_rows, max_depth).select("slot", "bucket"))
+    row = F.struct(quoted(docs, text_col).isNull().alias("bare"), F.struct(
+        *[quoted(docs, c).alias(f"c{i}") for i, c in enumerate(docs.columns) if c != text_col], F.lit(0).alias("end")).alias("columns"))
+    texts = docs.select(F.xxhash64(text).alias("key"), text.alias("text"), quoted(docs, id_col).alias("id"), *[row.alias("row")] * keep_rows)
+    # The directory's size is bounded by max_depth.
+    placed = texts.withColumn("slot", F.shiftrightunsigned("key", 64 - max_depth)).join(F.broadcast(buckets), "slot")
+    # The id is wrapped, so that rows without one still have an order.
+    kept = [F.max_by("row", F.struct("id")).alias("row")] * keep_rows
+    entries = placed.groupBy("bucket", "key", "text").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"), *kept)
+    index = entries.select("bucket", "key", F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"), "keep_id", "group_size",
+                           *["text", "row"] * keep_rows)
     path = f"{shared_dir(spark)}/text-index/{uuid.uuid4().hex}"
     index.repartition("bucket").sortWithinPartitions("bucket", "key").write.parquet(path)
     return spark.read.schema(index.schema).parquet(path)
@@ -91,19 +91,13 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The kept rows alone, with all their columns.
+    """The kept rows alone, with all their columns, read from the index.
 
-    The same entries as in the index, each carrying its kept row, so whole texts
-    cross the network once. Of rows equal in text and id any one stays.
+    Of rows equal in text and id any one stays.
     """
-    text = whole_text(quoted(docs, text_col))
-    rows = docs.select(F.xxhash64(text).alias("key"), text.alias("text"), quoted(docs, id_col).alias("id"),
-                       F.struct(quoted(docs, text_col).isNull().alias("bare"), F.struct(
-                           *[quoted(docs, c).alias(c) for c in docs.columns if c != text_col]).alias("row")).alias("rest"))
-    # The id is wrapped, so that rows without one still have an order.
-    kept = rows.groupBy("key", "text").agg(F.max_by("rest", F.struct("id")).alias("rest"))
-    text_back = F.when(~F.col("rest.bare"), F.col("text"))
-    return kept.select(*[(text_back if c == text_col else F.col("rest.row")[c]).alias(c) for c in docs.columns])
+    index = build_index(docs, id_col, text_col, keep_rows=True)
+    text_back = F.when(~F.col("row.bare"), F.col("text"))
+    return index.select(*[(text_back if c == text_col else F.col("row.columns")[f"c{i}"]).alias(c) for i, c in enumerate(docs.columns)])
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
