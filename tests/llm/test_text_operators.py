@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from pathlib import Path
 
@@ -190,6 +191,30 @@ def test_personal_data_matches_plain_patterns(spark):
         assert [tuple(s) for s in row.base] == want
 
 
+def test_texts_full_of_personal_data(spark):
+    """50,000 invented addresses in one text take seconds, and keep their places over many chunks."""
+    text = "é " + " ".join(f"10.{i % 200}.7.{i % 90}" for i in range(50_000))
+    began = time.monotonic()
+    (row,) = documents(spark, [text]).select(pii.matches(F.col("text"), pii.BASE["ip"]).alias("found")).collect()
+    assert [(s.start, s.end, s.match) for s in row.found] == [(*m.span(), m[0]) for m in re.finditer(r"[0-9.]+", text)]
+    assert time.monotonic() - began < 60
+
+
+def test_caches_leave_long_words_out():
+    counter = token_counts.UnigramCounter({"▁": -3.0, "a": -3.0})
+    tokens = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER))
+    lines = ["中" * 900 + str(i) for i in range(200)]
+    assert counter.count([lines[0], "aa"]) == counter.count([lines[0], "aa"]) and set(counter.counts) == {"aa"}
+    assert tokens.encode(" ".join(lines)) == b"".join(map(tokens.encode, lines)) and max(map(len, tokens), default=0) <= packing.CACHED_LETTERS
+
+
+def test_large_sites_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SHARE_PAGES", 7)
+    rows = [(i, f"http://a.org/{i}", f"<p>Menu</p><p>Text {i}</p>") for i in range(90)] + [(100, "http://b.org/", "<p>Menu</p>")]
+    got = {r.page_id: r.text for r in line_dedup.drop_site_lines(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Text {i}" for i in range(90)} | {100: "Menu"}
+
+
 def test_url_rules(spark):
     urls = [None, "no scheme", "http://A.Example.ORG/es/1?x", "http://example.org", "https://example.org/en/148#t", "http://x.com/fr/", "http://x.com/de/?q",
             "http://x.com/en/", "http://notexample.org/es/", "http://a.b://c.org/x"]

@@ -32,6 +32,8 @@ GROUP_PIECES = 10_000
 MOST_TASKS = 10_000
 FULL_SHARE = 0.995
 CACHED_WORDS = 600_000
+# Longer runs without a blank, such as a line of Chinese, hardly ever come again.
+CACHED_LETTERS = 40
 TOKENIZER = "word_bpe_49k.json"
 
 
@@ -70,7 +72,7 @@ class WordTokens(dict):
 
     def __missing__(self, word: str) -> bytes:
         ids = self._ids(word)
-        if len(self) < CACHED_WORDS:
+        if len(word) <= CACHED_LETTERS and len(self) < CACHED_WORDS:
             self[word] = ids
         return ids
 

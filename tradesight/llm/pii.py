@@ -15,6 +15,7 @@ expression: the texts are read once, by expressions that Spark runs itself.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.ml.classification import GBTClassifier
@@ -42,19 +43,26 @@ OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 CUES = r"(?i)(mail|phone|call|tel|fax|mobile|card|visa|credit|address|contact|host|server)\W*$"
 MARK, NOT_MARK = "\x01", "\x02"
 CONTEXT_CHARS = 24
+CHUNK_PIECES = 128
 SPAN = "struct<start:int,end:int,match:string,before:string>"
 FEATURES = ("generator", "digits", "separators", "plus", "bracket", "letters", "open", "cue")
 PRECISION, LEAST_PROPOSALS, CALIBRATION_PARTS = 0.98, 50, 5
 
 
+def _bind(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with ``value`` worked out once, however often it is used there."""
+    return F.transform(F.array(value), then)[0]
+
+
 def matches(text: Column, pattern: str) -> Column:
     """All matches from left to right, as an array of start, end, match and the characters before.
 
     Positions count code points. Each match is set between marks and the text cut
-    at them, so pieces alternate between what lies outside and inside.
+    at them, so pieces alternate between what lies outside and inside. A list that
+    grows inside ``aggregate`` is copied at every step; pieces are therefore taken
+    in chunks, each of which begins outside a match.
     """
     pieces = F.split(F.regexp_replace(F.replace(text, F.lit(MARK), F.lit(NOT_MARK)), F.lit(pattern), F.lit(f"{MARK}$0{MARK}")), MARK)
-    begin = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), F.lit("").alias("last"), F.array().cast(f"array<{SPAN}>").alias("found"))
 
     def step(so_far: Column, piece: Column) -> Column:
         end = so_far["at"] + F.length(piece)
@@ -62,7 +70,19 @@ def matches(text: Column, pattern: str) -> Column:
         return F.struct(end.alias("at"), (~so_far["inside"]).alias("inside"), F.right(piece, F.lit(CONTEXT_CHARS)).alias("last"),
                         F.when(so_far["inside"], F.concat(so_far["found"], F.array(span))).otherwise(so_far["found"]).alias("found"))
 
-    return F.aggregate(pieces, begin, step, lambda x: x["found"])
+    def spans(chunk: Column, start: Column) -> Column:
+        begin = F.struct(start.alias("at"), F.lit(False).alias("inside"), F.lit("").alias("last"), F.array().cast(f"array<{SPAN}>").alias("found"))
+        return F.aggregate(chunk, begin, step, lambda x: x["found"])
+
+    def starts(chunks: Column) -> Column:
+        return F.aggregate(chunks, F.array(F.lit(0)), lambda ends, chunk: F.concat(
+            ends, F.array(F.element_at(ends, -1) + F.length(F.array_join(chunk, "")))))
+
+    def cut(pieces: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(pieces), F.lit(CHUNK_PIECES)), lambda i: F.slice(pieces, i, CHUNK_PIECES))
+
+    return _bind(_bind(pieces, cut), lambda chunks: _bind(starts(chunks), lambda at: F.flatten(
+        F.transform(chunks, lambda chunk, i: spans(chunk, at[i])))))
 
 
 def digits_of(match: Column) -> Column:

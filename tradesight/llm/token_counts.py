@@ -26,6 +26,8 @@ from tradesight.session import ship_package
 
 VOCABULARY = "piece_bpe_32k.model"
 CACHED_WORDS = 500_000
+# Longer words are counted anew: they hardly ever come again.
+CACHED_LETTERS = 40
 WORD_START = "▁"  # how the vocabulary marks a piece that begins a word
 
 
@@ -71,7 +73,11 @@ class UnigramCounter:
             self.counts.clear()
             new = {w for words in split for w in words}
         self.add(new)
-        return [sum(map(self.counts.__getitem__, words)) for words in split]
+        found = [sum(map(self.counts.__getitem__, words)) for words in split]
+        for word in new:
+            if len(word) > CACHED_LETTERS:
+                del self.counts[word]
+        return found
 
 
 def zipf_scores(pieces: list[str]) -> dict[str, float]:
