@@ -8,13 +8,15 @@ default to those of the daily tracking run (see ``tradesight.params``).
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradesight.functions.columns import like
 from tradesight.operators import cash as cash_ops
-from tradesight.operators import drawdown, ranking
+from tradesight.operators import drawdown, ranking, spelling
 from tradesight.operators import trades as trade_ops
 from tradesight.params import StrategyWindow
 from tradesight.session import run_dir, stage
@@ -237,6 +239,26 @@ ea AS (
     AND comment ILIKE '星轨%'
 )"""
 
+
+# How comments that are no strategy names begin, in lower case and without blanks.
+NOT_A_NAME = ("[", "so:", "from#", "copy:", "wdref", "cancelled", "deposit")
+
+
+def strategy_spellings(spark: SparkSession, data_dir: str, pattern: str = DEFAULT.pattern) -> DataFrame:
+    """Spellings of strategy names that probably mean the same strategy, to find trades that the tracking pattern misses.
+
+    Letter case and white space don't tell names apart. ``family`` is the most
+    traded spelling; ``tracked_trades`` counts what the pattern finds.
+    """
+    trades = trade_ops.distinct_tickets(read_table(spark, data_dir, "trade_ledger", ["ticket", "login", "comment"]).where(F.col("comment").isNotNull()))
+    name = F.regexp_replace(F.lower("comment"), r"(?U)\s+", "")
+    is_name = ~reduce(or_, (F.col("name").startswith(start) for start in NOT_A_NAME)) & (F.col("name") != "")
+    per_login = trades.select(name.alias("name"), "login", like(F.col("comment"), pattern).alias("tracked")).where(is_name).groupBy("name", "login").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("tracked").alias("tracked"))
+    names = per_login.groupBy("name").agg(F.sum("n").alias("trade_count"), F.count(F.lit(1)).alias("login_count"), F.sum("tracked").alias("tracked_trades"))
+    return spelling.spelling_families(names).select("name", "family", "trade_count", "login_count", "tracked_trades")
+
+
 EA_TRADES_SQL = _EA_ROWS_SQL + "\nSELECT * FROM ea"
 
 _EA_SUMMARY_SQL = _EA_ROWS_SQL + """,
