@@ -170,7 +170,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = WEIGHTS, max_repeats:
     pieces = placed.where(F.col("size") > 0).select(row, "source_no", "begin", "size", F.explode(touched).alias("block"))
     start = F.greatest(F.col("block") * block_words - F.col("begin"), F.lit(0))
     end = F.least((F.col("block") + 1) * block_words - F.col("begin"), F.col("size"))
-    mix = slots.join(pieces.select("row", "source_no", "block", start.alias("start"), (end - start).alias("words")), ["source_no", "block"])
+    # Both sides come from few rows that were expanded; judged by those, one might be broadcast.
+    mix = slots.join(pieces.select("row", "source_no", "block", start.alias("start"), (end - start).alias("words")).hint("merge"), ["source_no", "block"])
     return placed.select(row, "doc_id", "size", "source_size", "target"), mix.select("shard", "slot", "row", "start", "words")
 
 
