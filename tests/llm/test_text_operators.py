@@ -6,6 +6,7 @@ import random
 import re
 import time
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -165,9 +166,57 @@ def test_local_search_empties_bins():
 
 def test_local_search_leaves_nothing_out():
     assert len(packing.improve([[0], [1]], [4090, 6], 4096)) == 1
+    # One token is missing: only two pieces of 5 and 6 for the one of 10 bring it.
     lengths = [10, *[5] * 70, 6]
-    gain, out, into = packing._best_step([0], list(range(1, 72)), lengths, 1)
-    assert (gain, out, sum(lengths[p] for p in into)) == (1, [0], 11)
+    filled = packing.improve([[0], list(range(1, 72))], lengths, 356)
+    assert sorted(sum(lengths[p] for p in b) for b in filled) == [10, 356]
+    lengths = [345, 10, 5, 6, 7]
+    assert sorted(sum(lengths[p] for p in b) for b in packing.improve([[0, 1], [2, 3, 4]], lengths, 356)) == [17, 356]
+
+
+def fewest_bins(lengths: list[int], room: int) -> int:
+    """Exact: the best (bins, fill of the last) for every subset."""
+    best = [(1, 0)] + [(99, 0)] * ((1 << len(lengths)) - 1)
+    for chosen in range(1, len(best)):
+        for i, length in enumerate(lengths):
+            if chosen >> i & 1:
+                bins, fill = best[chosen ^ 1 << i]
+                best[chosen] = min(best[chosen], (bins, fill + length) if fill + length <= room else (bins + 1, length))
+    return best[-1][0]
+
+
+def test_sequences_are_as_few_as_in_an_exact_solution():
+    pick = random.Random(11)
+    extra = 0
+    for _ in range(150):
+        lengths = [pick.randint(5, 70) for _ in range(pick.randint(2, 10))]
+        more = len(packing.pack_group(lengths, 100)) - fewest_bins(lengths, 100)
+        assert more in (0, 1)
+        extra += more
+    assert extra <= 3
+
+
+@pytest.mark.parametrize("shortest", [2100, 1366, 600])
+def test_awkward_lengths_are_packed_in_seconds(shortest):
+    pick = random.Random(shortest)
+    lengths = [pick.randint(shortest, shortest + 500) for _ in range(10_000)]
+    began = time.monotonic()
+    packed = packing.pack_group(lengths, 4096)
+    assert time.monotonic() - began < 20 and sorted(p for b in packed for p in b) == list(range(10_000))
+
+
+@pytest.mark.parametrize("shortest", [1, 51])
+def test_rounds_leave_no_group_with_a_sequence_of_its_own(spark, shortest):
+    """Many groups need hardly more sequences than all pieces together, also where no sequence can be filled."""
+    pick = random.Random(7)
+    lengths = [pick.randint(shortest, 60) for _ in range(3001)]
+    pieces = spark.createDataFrame(list(enumerate(lengths)), "piece_id long, length long")
+    rows = packing.pack(pieces, sequence_tokens=100, group_pieces=200).collect()
+    fills = Counter()
+    for r in rows:
+        fills[r.sequence_id] += lengths[r.piece_id]
+    assert sorted(r.piece_id for r in rows) == list(range(3001)) and max(fills.values()) <= 100
+    assert len(fills) <= len(packing.pack_group(lengths, 100)) + 1
 
 
 def test_personal_data_matches_plain_patterns(spark):

@@ -3,18 +3,24 @@
 Documents become token ids, closed by an end token; only those longer than a
 sequence are cut. Packing then works on lengths alone, in groups of bounded size
 that Spark deals out. Within a group a best-fit pass gives the first layout and a
-local search improves it: between two sequences with room left it moves a piece,
+local search improves it: between two sequences with room left it moves pieces,
 exchanges one for one or two for one, whenever that makes the fuller one fuller
-(the sum of squared fills rises), until the emptier ones run empty. Sequences
-that stay below ``FULL_SHARE`` go into the next round, where groups are fewer, until one
-group has seen them all. No step holds more than a group of lengths in a task.
+(the sum of squared fills rises), until the emptier ones run empty. Every sequence
+with room left goes into the next round, which deals new and fewer groups, until one
+group has seen all that is left. Where lengths are so awkward that most stay open
+(all just over half a sequence, say), only the emptier half of each group goes on, as
+the fuller half has least to gain. So no step holds more than a group of lengths in a
+task, and the rounds are few.
 """
 
 from __future__ import annotations
 
 import os
 from bisect import bisect_left, insort
-from functools import lru_cache
+from collections import Counter
+from functools import lru_cache, reduce
+from heapq import heapify, heappop, heappush
+from itertools import combinations
 from struct import pack as pack_bytes
 from unicodedata import is_normalized
 
@@ -30,7 +36,6 @@ SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
 GROUP_PIECES = 10_000
 MOST_TASKS = 10_000
-FULL_SHARE = 0.995
 CACHED_WORDS = 600_000
 # Longer runs without a blank, such as a line of Chinese, hardly ever come again.
 CACHED_LETTERS = 40
@@ -146,70 +151,103 @@ def best_fit(lengths: list[int], room: int) -> list[list[int]]:
     return bins
 
 
+class _Offers:
+    """What open bins could give away: for each number of tokens, the bins with one or two pieces of that length together.
+
+    A bin's older offers stay listed when it changes, and are passed over when met.
+    """
+
+    def __init__(self, bins: list[list[int]], lengths: list[int], fill: list[int], room: int):
+        self.bins, self.lengths, self.fill = bins, lengths, fill
+        self.listed: dict[int, list[tuple[int, int, int]]] = {}
+        self.amounts = bytearray(room + 1)
+        self.version = [0] * len(bins)
+
+    def withdraw(self, b: int) -> None:
+        self.version[b] += 1
+
+    def renew(self, b: int) -> None:
+        self.withdraw(b)
+        # Pieces of one length are alike, so a bin of very many pieces has few different offers.
+        count = Counter(self.lengths[p] for p in self.bins[b])
+        pairs = {x + y for x, y in combinations(count, 2)} | {2 * x for x, n in count.items() if n > 1}
+        for amount in pairs.union(count):
+            heappush(self.listed.setdefault(amount, []), (self.fill[b], b, self.version[b]))
+            self.amounts[amount] = 1
+
+    def most(self, above: int, up_to: int) -> int:
+        """The largest amount on offer in ``(above, up_to]``, or -1."""
+        while (amount := self.amounts.rfind(1, above + 1, up_to + 1)) >= 0:
+            offers = self.listed[amount]
+            while offers and offers[0][2] != self.version[offers[0][1]]:
+                heappop(offers)
+            if offers:
+                return amount
+            self.amounts[amount] = 0
+        return -1
+
+    def take(self, amount: int) -> tuple[int, list[int]]:
+        """The emptiest bin that offers this amount, and the pieces that make it up."""
+        b = self.listed[amount][0][1]
+        waiting: dict[int, int] = {}
+        for p in self.bins[b]:
+            if self.lengths[p] == amount:
+                return b, [p]
+        for p in self.bins[b]:
+            if (other := waiting.get(amount - self.lengths[p])) is not None:
+                return b, [other, p]
+            waiting[self.lengths[p]] = p
+        raise AssertionError("an offer outlived its pieces")
+
+
 def improve(bins: list[list[int]], lengths: list[int], room: int, max_passes: int = 50) -> list[list[int]]:
     """Local search over all bins with room left; returns the bins that are left, none empty.
 
-    Each step takes one bin ``a`` and an emptier one ``b`` and gives ``a`` more
-    tokens, within its gap: a piece of ``b``, or a longer piece or two pieces of
-    ``b`` for one of ``a``. Every step raises the sum of squared fills, so the
-    search ends.
+    The fullest open bin comes first. It takes one or two pieces of an emptier bin,
+    for one of its own or for none, whichever fills most of its gap. Every step
+    raises the sum of squared fills, so the search ends.
     """
+    bins = [list(b) for b in bins]
     fill = [sum(lengths[p] for p in b) for b in bins]
     for _ in range(max_passes):
-        order = sorted((k for k in range(len(bins)) if 0 < fill[k] < room), key=fill.__getitem__, reverse=True)
+        offers = _Offers(bins, lengths, fill, room)
+        queue = []
+        for b in range(len(bins)):
+            if 0 < fill[b] < room:
+                offers.renew(b)
+                queue.append((-fill[b], b))
+        heapify(queue)
         changed = False
-        for rank, a in enumerate(order):
-            for b in reversed(order[rank + 1:]):
-                while 0 < fill[b] <= fill[a] < room and (step := _best_step(bins[a], bins[b], lengths, room - fill[a])):
-                    gain, out, into = step
-                    for p in out:
-                        bins[a].remove(p)
-                        bins[b].append(p)
-                    for p in into:
-                        bins[b].remove(p)
-                        bins[a].append(p)
-                    fill[a] += gain
-                    fill[b] -= gain
-                    changed = True
-                if fill[a] == room:
-                    break
+        while queue:
+            before, a = heappop(queue)
+            if fill[a] != -before or not bins[a]:
+                continue
+            offers.withdraw(a)
+            while fill[a] < room and (step := _best_step(bins[a], lengths, room - fill[a], offers)):
+                gain, out, amount = step
+                b, into = offers.take(amount)
+                bins[a] = [p for p in bins[a] if p != out] + into
+                bins[b] = [p for p in bins[b] if p not in into] + ([] if out is None else [out])
+                fill[a] += gain
+                fill[b] -= gain
+                offers.renew(b)
+                heappush(queue, (-fill[b], b))
+                changed = True
         if not changed:
             break
     return [b for b in bins if b]
 
 
-def _best_step(a: list[int], b: list[int], lengths: list[int], gap: int) -> tuple[int, list[int], list[int]] | None:
-    """The exchange that fills most of ``a``'s gap: (tokens gained, pieces out of a, pieces into a)."""
-    theirs = sorted((lengths[p], p) for p in b)
+def _best_step(a: list[int], lengths: list[int], gap: int, offers: _Offers) -> tuple[int, int | None, int] | None:
+    """The exchange that fills most of ``a``'s gap: (tokens gained, piece out of a or None, tokens taken for it)."""
     best = None
     # Of equally long pieces one is tried.
     for given, out in {0: None, **{lengths[p]: p for p in a}}.items():
-        most = gap + given
-        at = bisect_left(theirs, (most + 1,)) - 1
-        options = [(theirs[at][0], [theirs[at][1]])] if at >= 0 else []
-        if out is not None and (pair := _best_pair(theirs, most)):
-            options.append(pair)
-        for taken, into in options:
-            if taken > given and (best is None or taken - given > best[0]):
-                best = (taken - given, [] if out is None else [out], into)
-                if best[0] == gap:
-                    return best
-    return best
-
-
-def _best_pair(pieces: list[tuple[int, int]], most: int) -> tuple[int, list[int]] | None:
-    """The two of these (length, piece), shortest first, that together come closest to ``most`` from below."""
-    best, low, high = None, 0, len(pieces) - 1
-    while low < high:
-        total = pieces[low][0] + pieces[high][0]
-        if total > most:
-            high -= 1
-            continue
-        if best is None or total > best[0]:
-            best = (total, [pieces[low][1], pieces[high][1]])
-            if total == most:
+        taken = offers.most(given + (best[0] if best else 0), given + gap)
+        if taken >= 0:
+            best = (taken - given, out, taken)
+            if best[0] == gap:
                 break
-        low += 1
     return best
 
 
@@ -218,22 +256,28 @@ def pack_group(lengths: list[int], room: int) -> list[list[int]]:
 
 
 def _packed(rows: pd.DataFrame, room: int) -> pd.DataFrame:
-    """Sequences of one group, each named by its first piece."""
+    """Sequences of one group, each named by its first piece.
+
+    ``open`` marks those with room left, ``emptier`` the emptiest of them that
+    together hold up to half of the group's pieces (always one, if any is open).
+    """
     rows = rows.sort_values("piece_id", ignore_index=True)
     ids, lengths = rows["piece_id"].tolist(), rows["length"].tolist()
-    found = []
-    for members in pack_group(lengths, room):
-        fill = sum(lengths[p] for p in members)
+    found, seen = [], 0
+    for fill, members in sorted((sum(lengths[p] for p in b), b) for b in pack_group(lengths, room)):
+        emptier = fill < room and (seen == 0 or seen + len(members) <= len(ids) / 2)
+        seen += len(members)
         at = 0
         for p in members:
-            found.append((ids[p], lengths[p], ids[members[0]], at, fill))
+            found.append((ids[p], lengths[p], ids[members[0]], at, fill < room, emptier))
             at += lengths[p]
-    return pd.DataFrame(found, columns=["piece_id", "length", "sequence_id", "offset", "fill"])
+    return pd.DataFrame(found, columns=["piece_id", "length", "sequence_id", "offset", "open", "emptier"])
 
 
 def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """``(piece_id, sequence_id, offset)`` for stored pieces with ``piece_id`` and ``length``."""
-    layout = "piece_id long, length long, sequence_id long, offset long, fill long"
+    layout = "piece_id long, length long, sequence_id long, offset long, open boolean, emptier boolean"
+    group_pieces = max(group_pieces, 2 * sequence_tokens)  # so that half a group holds any sequence
     full = pieces.where(F.col("length") >= sequence_tokens).select("piece_id", F.col("piece_id").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     done = [full]
     left = pieces.where(F.col("length") < sequence_tokens).select("piece_id", "length")
@@ -242,15 +286,15 @@ def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, group_pieces
         groups = -(-count // group_pieces)
         dealt = left.withColumn("group", F.expr(f"pmod(xxhash64(piece_id, {len(done)}), {groups})"))
         packed = stage(dealt.repartition(min(groups, MOST_TASKS), "group").groupBy("group").applyInPandas(lambda rows: _packed(rows, sequence_tokens), layout))
-        underfull = F.col("fill") < int(FULL_SHARE * sequence_tokens)
-        more = packed.where(underfull).count() if groups > 1 else 0
-        closed = packed if groups == 1 or more >= count else packed.where(~underfull)
-        done.append(closed.select("piece_id", "sequence_id", "offset"))
-        left, count = packed.where(underfull).select("piece_id", "length"), more if more < count else 0
-    result = done[0]
-    for part in done[1:]:
-        result = result.unionByName(part)
-    return result
+        again = F.lit(False)
+        if groups > 1:
+            sums = packed.agg(F.count_if("open"), F.count_if("emptier")).first()
+            again, count = (F.col("open"), sums[0]) if sums[0] <= count / 2 else (F.col("emptier"), sums[1])
+        else:
+            count = 0
+        done.append(packed.where(~again).select("piece_id", "sequence_id", "offset"))
+        left = packed.where(again).select("piece_id", "length")
+    return reduce(DataFrame.unionByName, done)
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = SEQUENCE_TOKENS, end_token: int = END_TOKEN,
