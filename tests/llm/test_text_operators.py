@@ -240,6 +240,29 @@ def test_personal_data_matches_plain_patterns(spark):
         assert [tuple(s) for s in row.base] == want
 
 
+def test_personal_data_in_other_forms(spark):
+    """Plain data in many texts teaches the forms it is hidden in; all contact details are made up."""
+    pick = random.Random(5)
+
+    def card():
+        digits = [4, *(pick.randrange(10) for _ in range(14))]
+        check = -sum(d if i % 2 else d * 2 - 9 * (d > 4) for i, d in enumerate(digits)) % 10
+        return "".join(map(str, [*digits, check]))
+
+    plain = [f"{prose(i, 5)} {pick.choice(WORDS)}{i}@{pick.choice(WORDS)}.org {prose(i, 3)} 10.{i % 200}.7.{i % 90} or {card()} on +44 20 {i % 900 + 100} {i % 9000 + 1000}, "
+             for i in range(500)]
+    good = card()
+    dotted = ".".join(good[i:i + 4] for i in (0, 4, 8, 12))
+    wrong = dotted[:-1] + str((int(dotted[-1]) + 1) % 10)
+    hidden = {"jo.ban [at] kadorus [dot] org": "email", "jo.ban(at)mail.kadorus(dot)org": "email", "me [at] noon": None, "10[.]20[.]30[.]40": "ip", "10:20:30:40": None,
+              "10[.]20[.]30[.]400": None, dotted: "card", wrong: None, "0044 20 946 0123": "phone", "12 345 678 901": None, "0044207946a": None}
+    texts = [*plain, *[f"é {prose(1, 4)} {h} {prose(2, 4)}" for h in hidden], None, ""]
+    rows = {r.doc_id: r for r in pii.find_personal_data(documents(spark, texts)).collect()}
+    found = {h: [(texts[500 + i][s.start:s.end], s.kind) for s in rows[500 + i].added] for i, h in enumerate(hidden)}
+    assert found == {h: [(h, kind)] if kind else [] for h, kind in hidden.items()}
+    assert len(rows) == len(texts) and not any(rows[i].added for i in range(500))
+
+
 def test_texts_full_of_personal_data(spark):
     """50,000 invented addresses in one text take seconds, and keep their places over many chunks."""
     text = "é " + " ".join(f"10.{i % 200}.7.{i % 90}" for i in range(50_000))

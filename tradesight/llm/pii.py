@@ -6,7 +6,10 @@ overlap anything. Boosted trees judge each proposal by its format and by the
 words before it; one that clears its kind's calibrated threshold, and touches no
 span of the fixed rules, is reported too.
 
-The trees learn which proposals the fixed rules confirm. They learn from counts
+No labels are needed. Data that the fixed rules found is rewritten in the forms people
+use to hide or shorten it ("name [at] host [dot] org"), which gives examples of what to
+find; near misses made from the same data ("name [at] host"), and all proposals that no
+fixed rule confirms, are examples of what to leave. The trees learn from counts
 of every combination of feature values over all documents, so the training table
 stays small however many documents there are. One part of the documents is left
 out of those counts and sets the thresholds. The fitted trees become a plain SQL
@@ -36,8 +39,8 @@ BASE = {
 }
 WIDE = {
     "email": r"(?i)(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++\x20?(?:@|[(\[{]\x20?at\x20?[)\]}])\x20?[A-Za-z0-9-]++(?:(?:\.|\x20?[(\[{]\x20?dot\x20?[)\]}]\x20?)[A-Za-z0-9-]++)*+",
-    "ip": r"(?<![0-9])[0-9]++(?:[.:][0-9]++){3,}+",
-    "number": r"(?:(?<![0-9])[+(]{0,2}+)[0-9](?:[\x20().-]{0,3}+[0-9]){6,}+",
+    "ip": r"(?<![0-9])[0-9]++(?:(?:[.:]|[(\[{]\.[)\]}])[0-9]++){3,}+",
+    "number": r"(?<![\p{L}0-9])[+(]{0,2}+[0-9](?:[\x20().-]{0,3}+[0-9]){6,}+[A-Za-z]?+",
 }
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 CUES = r"(?i)(mail|phone|call|tel|fax|mobile|card|visa|credit|address|contact|host|server)\W*$"
@@ -45,8 +48,8 @@ MARK, NOT_MARK = "\x01", "\x02"
 CONTEXT_CHARS = 24
 CHUNK_PIECES = 128
 SPAN = "struct<start:int,end:int,match:string,before:string>"
-FEATURES = ("generator", "digits", "separators", "plus", "bracket", "letters", "open", "cue")
-PRECISION, LEAST_PROPOSALS, CALIBRATION_PARTS = 0.98, 50, 5
+FEATURES = ("generator", "digits", "separators", "prefix", "bracket", "letters", "open", "cue", "valid")
+PRECISION, LEAST_PROPOSALS, CALIBRATION_PARTS = 0.98, 30, 4
 
 
 def _bind(value: Column, then: Callable[[Column], Column]) -> Column:
@@ -110,12 +113,66 @@ def is_valid(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
-def _features(generator: int, span: Column) -> list[Column]:
+def _prefix(match: Column) -> Column:
+    """How a number begins: 1 for a plus, 2 for the two zeros dialled in its place."""
+    return F.when(match.rlike(r"^\(?\+"), 1).when(match.startswith("00"), 2).otherwise(0)
+
+
+def _place(generator: str, match: Column) -> Column:
+    """The kind (its place in ``KINDS``) that a proposal would be."""
+    if generator == "number":
+        return F.when((_prefix(match) == 0) & (F.length(digits_of(match)) >= 13), KINDS.index("card")).otherwise(KINDS.index("phone"))
+    return F.lit(KINDS.index(generator))
+
+
+def _is_valid_rewritten(generator: str, match: Column) -> Column:
+    """Whether a proposal fulfils its kind's fixed rule once hidden signs are written out."""
+    if generator == "email":
+        plain = F.regexp_replace(F.regexp_replace(match, r"(?i)[(\[{]\x20?at\x20?[)\]}]", "@"), r"(?i)[(\[{]\x20?dot\x20?[)\]}]", ".")
+        return F.replace(plain, F.lit(" ")).rlike(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++$")
+    if generator == "ip":
+        return is_valid("ip", F.regexp_replace(match, r"[(\[{)\]}]", ""))
+    card = _place(generator, match) == KINDS.index("card")
+    return F.when(match.rlike("[A-Za-z]$"), False).when(card, is_valid("card", match)).otherwise(is_valid("phone", match))
+
+
+def _features(generator: str, span: Column) -> Column:
     match = span["match"]
     capped = lambda x, most: F.least(x, F.lit(most)).cast("int")
-    return [F.lit(generator), capped(F.length(digits_of(match)), 25), capped(F.length(F.regexp_replace(match, r"[^\x20().:-]", "")), 10),
-            match.startswith("+").cast("int"), F.contains(match, F.lit("(")).cast("int"),
-            capped(F.length(F.regexp_replace(match, "[^A-Za-z]", "")), 30), span["before"].rlike(r"(^|\s)$").cast("int"), span["before"].rlike(CUES).cast("int")]
+    values = [F.lit(list(WIDE).index(generator)), capped(F.length(digits_of(match)), 25), capped(F.length(F.regexp_replace(match, r"[^\x20().:-]", "")), 10),
+              _prefix(match), match.rlike(r"[(\[{]").cast("int"), capped(F.length(F.regexp_replace(match, "[^A-Za-z]", "")), 30),
+              span["before"].rlike(r"(^|\s)$").cast("int"), span["before"].rlike(CUES).cast("int"), _is_valid_rewritten(generator, match).cast("int")]
+    return F.struct(*[F.coalesce(v, F.lit(0)).alias(name) for name, v in zip(FEATURES, values, strict=True)])
+
+
+def _rewritten(kind: str, span: Column) -> list[tuple[str, Column, Column, int]]:
+    """Confirmed data in other forms: (generator, match, characters before, whether it should still be found)."""
+    match, before = span["match"], span["before"]
+    if kind == "email":
+        at = F.replace(match, F.lit("@"), F.lit(" [at] "))
+        return [("email", F.regexp_replace(at, r"\.(?=[^\]]*+$)", " [dot] "), before, 1), ("email", F.regexp_replace(at, r"(\] [A-Za-z0-9-]++).*+$", "$1"), before, 0)]
+    if kind == "ip":
+        hidden = F.replace(match, F.lit("."), F.lit("[.]"))
+        return [("ip", hidden, before, 1), ("ip", F.concat(hidden, F.lit("999")), before, 0), ("ip", F.replace(match, F.lit("."), F.lit(":")), before, 0)]
+    if kind == "card":
+        dotted = F.regexp_replace(digits_of(match), "([0-9]{4})(?=[0-9])", "$1.")
+        # Another last digit never passes the check sum.
+        wrong = lambda m: F.concat(F.left(m, F.length(m) - 1), F.translate(F.right(m, F.lit(1)), "0123456789", "1234567890"))
+        return [("number", dotted, before, 1), ("number", wrong(dotted), before, 0), ("number", wrong(match), before, 0)]
+    bare = F.replace(match, F.lit("+"))
+    return [("number", F.concat(F.lit("00"), bare), before, 1), ("number", bare, F.lit("call "), 1), ("number", bare, F.lit("of "), 0)]
+
+
+def _examples(kind: str) -> Column:
+    """What the trees learn from one fixed rule's valid matches, in the form of proposals."""
+
+    def rewrite(span: Column) -> Column:
+        return F.array(*[F.struct(_place(g, match).alias("place"), F.lit(found).alias("confirmed"), _features(g, {"match": match, "before": before}).alias("x"))
+                         for g, match, before, found in _rewritten(kind, span)])
+
+    examples = F.flatten(F.transform(F.filter(kind, lambda s: is_valid(kind, s["match"])), rewrite))
+    # A long phone number without its prefix looks like a card and teaches nothing.
+    return F.filter(examples, lambda e: e["place"] == KINDS.index(kind))
 
 
 def _overlaps(spans: Column, span: Column) -> Column:
@@ -128,27 +185,20 @@ def _confirmed(place: int, kind: str) -> Column:
         s["start"].alias("start"), F.lit(place).alias("place"), s["end"].alias("end"), F.lit(kind).alias("kind")))
 
 
-def _proposals(number: int, generator: str) -> Column:
+def _proposals(generator: str) -> Column:
     """One generator's spans with the kind each would be, its features, and whether a fixed rule found data there."""
-
-    def place(span: Column) -> Column:
-        if generator == "number":
-            return F.when(F.length(digits_of(span["match"])) >= 12, KINDS.index("card")).otherwise(KINDS.index("phone"))
-        return F.lit(KINDS.index(generator))
-
     return F.transform(f"wide_{generator}", lambda s: F.struct(
-        s["start"].alias("start"), place(s).alias("place"), s["end"].alias("end"), _overlaps(F.col("base"), s).cast("int").alias("confirmed"),
-        F.struct(*[f.alias(n) for n, f in zip(FEATURES, _features(number, s), strict=True)]).alias("x")))
+        s["start"].alias("start"), _place(generator, s["match"]).alias("place"), s["end"].alias("end"),
+        _overlaps(F.col("base"), s).cast("int").alias("confirmed"), _features(generator, s).alias("x")))
 
 
 def find_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(doc_id, base, proposals)``, stored: confirmed spans, and the generators' with features and whether confirmed."""
+    """``(doc_id, base, proposals, examples)``, stored: confirmed spans, the generators' with features, and rewritten data to learn from."""
     text = whole_text(quoted(docs, text_col))
     found = stage(docs.select(quoted(docs, id_col).alias("doc_id"), *[matches(text, BASE[k]).alias(k) for k in KINDS],
                               *[matches(text, p).alias(f"wide_{k}") for k, p in WIDE.items()]))
     rows = found.withColumn("base", F.concat(*[_confirmed(place, kind) for place, kind in enumerate(KINDS)]))
-    proposals = F.concat(*[_proposals(number, name) for number, name in enumerate(WIDE)])
-    return rows.select("doc_id", "base", proposals.alias("proposals"))
+    return rows.select("doc_id", "base", F.concat(*map(_proposals, WIDE)).alias("proposals"), F.concat(*map(_examples, KINDS)).alias("examples"))
 
 
 def _tree_sql(node, value: dict[int, str]) -> str:
@@ -168,7 +218,9 @@ def fit_trees(counts: DataFrame, rounds: int = 8, depth: int = 3) -> str | None:
     if counts.select("confirmed").distinct().count() < 2:
         return None
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(counts.select("x.*", "confirmed", "n"))
-    model = GBTClassifier(labelCol="confirmed", weightCol="n", maxIter=rounds, maxDepth=depth, seed=7, checkpointInterval=-1).fit(rows.coalesce(1))
+    # Hidden data in the texts counts as unconfirmed; a leaf needs more rows than such cases make up.
+    model = GBTClassifier(labelCol="confirmed", weightCol="n", maxIter=rounds, maxDepth=depth, minWeightFractionPerNode=0.01, seed=7,
+                          checkpointInterval=-1).fit(rows.coalesce(1))
     value = {i: f"x.{name}" for i, name in enumerate(FEATURES)}
     total = " + ".join(f"{w!r} * ({_tree_sql(t._call_java('rootNode'), value)})" for t, w in zip(model.trees, model.treeWeights, strict=True))
     return f"1 / (1 + exp(-2 * ({total})))"
@@ -192,11 +244,13 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     ``base`` holds the spans of the fixed rules, ``added`` those the trees add.
     Null texts are empty and have none; repeated rows come back as often as
-    given. Other columns are ignored.
+    given, an empty table gives no rows. Other columns are ignored. Where texts
+    hold too little plain data of a kind to learn from, nothing of it is added.
     """
     found = find_spans(docs, id_col, text_col)
     part = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.lit(CALIBRATION_PARTS)), F.lit(0))
-    counts = stage(found.select((part == 0).alias("aside"), F.explode("proposals").alias("p")).groupBy(
+    unconfirmed = F.transform(F.filter("proposals", lambda p: p["confirmed"] == 0), lambda p: F.struct(p["place"], p["confirmed"], p["x"]))
+    counts = stage(found.select((part == 0).alias("aside"), F.explode(F.concat("examples", unconfirmed)).alias("p")).groupBy(
         "aside", F.col("p.place").alias("place"), F.col("p.x").alias("x"), F.col("p.confirmed").alias("confirmed")).agg(F.count(F.lit(1)).alias("n")))
     sql = fit_trees(counts.where(~F.col("aside")))
     cuts = thresholds(counts.where("aside").withColumn("probability", F.round(F.expr(sql), 6))) if sql else {}
@@ -204,7 +258,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     if not cuts:
         return found.select("doc_id", F.array_sort("base").alias("base"), none.alias("added"))
     probable = reduce(lambda a, b: a | b, [(F.col("p.place") == place) & (F.round(F.expr(sql), 6) >= cut) for place, cut in cuts.items()])
-    # Few feature combinations clear the threshold without being confirmed everywhere; they are looked up, not recomputed.
+    # Few feature combinations clear the threshold; they are looked up, not recomputed.
     combinations = counts.select("place", "x").distinct().select(F.struct("place", "x").alias("p"), "x").where(probable)
     wanted = F.broadcast(combinations.agg(F.collect_set(F.xxhash64("p.place", "p.x")).alias("wanted")))
     added = F.transform(F.filter("proposals", lambda p: (p["confirmed"] == 0) & F.array_contains("wanted", F.xxhash64(p["place"], p["x"]))),
