@@ -7,12 +7,13 @@ it kept. All but the last return the columns of ``documents``.
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tradesight.llm import decontaminate, exact_dedup, packing, simhash, toxicity
 from tradesight.llm.common import table
-from tradesight.session import stage
+from tradesight.session import StepStore
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,8 +46,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over ``documents``; returns the packed pieces."""
-    docs = table(spark, data_dir, "documents")
+    """All stages over ``documents``; returns the packed pieces.
+
+    Each stage's copy of the documents is removed once the next one is stored.
+    """
+    docs, steps = table(spark, data_dir, "documents"), StepStore(spark)
     for _name, step in STAGES:
-        docs = stage(step(spark, docs, data_dir))
+        docs = steps.store(partial(step, spark, docs, data_dir))
     return docs

@@ -4,6 +4,7 @@ Accounts, trades and files are made up for the tests; the damaged ones are delib
 """
 
 import io
+import os
 import zipfile
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -15,6 +16,7 @@ from tradesight import schemas
 from tradesight.functions.columns import hold_seconds
 from tradesight.operators import retracement
 from tradesight.plans import reports
+from tradesight.session import StepStore, local_path, shared_dir, stage
 from tradesight.sources import mail, sinks, statements
 from tradesight.streaming import jobs
 
@@ -103,3 +105,14 @@ def test_damaged_files_leave_the_others_alone(spark):
     files = spark.createDataFrame([("statements/1/a.csv", bytearray(b"a,b\n1,2")), ("statements/1/b.csv", bytearray(b"a,\xff\xfe\n1,2"))], "path string, content binary")
     rows = {(r.path[-5], r.row_no): r.cells for r in statements.statement_rows(files).collect()}
     assert rows["a", 1] == rows["b", 1] == ["1", "2"] and rows["a", 0] == ["a", "b"] and rows["b", 0][0] == "a"
+
+
+def test_only_the_latest_step_stays_stored(spark):
+    folders = lambda: set(os.listdir(f"{local_path(shared_dir(spark))}/stage"))
+    kept = stage(spark.range(3))
+    before, steps = folders(), StepStore(spark)
+    first = steps.store(lambda: stage(spark.range(5)).where("id > 1"))
+    assert len(folders() - before) == 1
+    second = steps.store(lambda: stage(first).union(stage(kept)))
+    assert len(folders() - before) == 1 and before <= folders()
+    assert second.count() == 6 and kept.count() == 3

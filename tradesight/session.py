@@ -11,8 +11,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: ANSI semantics, a UTC session clock for
 # timestamp_ntz arithmetic, and adaptive execution for shuffle sizing and skew.
@@ -28,6 +30,9 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Folders that ``stage`` wrote during the current step of a ``StepStore``.
+_staged: ContextVar[list[str]] = ContextVar("staged")
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tradesight",
                   checkpoint_dir: str | None = None) -> SparkSession:
@@ -123,4 +128,30 @@ def stage(df):
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/stage/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    _staged.get([]).append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+class StepStore:
+    """Stores the results of steps that build on each other, and keeps only the latest.
+
+    Once a step's result is stored, the result before it is removed, and so is all
+    that the step itself staged on the way. After a failure nothing is removed.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._latest: list[str] = []
+
+    def store(self, make: Callable[[], DataFrame]) -> DataFrame:
+        made: list[str] = []
+        token = _staged.set(made)
+        try:
+            result = stage(make())
+        finally:
+            _staged.reset(token)
+        for name in self._latest + made[:-1]:
+            folder = self._spark._jvm.org.apache.hadoop.fs.Path(name)
+            folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self._latest = made[-1:]
+        return result
