@@ -88,7 +88,7 @@ def test_near_links_in_a_crowded_segment(spark):
     want = {p: find(p) for p in map(int, prints)}
     root = {int(p): int(p) for p in prints}
     for link in simhash.near_links(frame, 2, block_rows=50).collect():
-        assert (link.src ^ link.dst).bit_count() <= 2 or find(link.src) is not None
+        assert want[link.src] == want[link.dst]
         join(link.src, link.dst)
     assert {p: find(p) for p in map(int, prints)} == want
 
