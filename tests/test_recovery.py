@@ -16,7 +16,7 @@ from tradesight import schemas
 from tradesight.functions.columns import hold_seconds
 from tradesight.operators import retracement
 from tradesight.plans import reports
-from tradesight.session import StepStore, local_path, shared_dir, stage
+from tradesight.session import StepStore, local_path, shared_dir, ship_package, stage
 from tradesight.sources import mail, sinks, statements
 from tradesight.streaming import jobs
 
@@ -116,3 +116,9 @@ def test_only_the_latest_step_stays_stored(spark):
     second = steps.store(lambda: stage(first).union(stage(kept)))
     assert len(folders() - before) == 1 and before <= folders()
     assert second.count() == 6 and kept.count() == 3
+
+
+def test_sessions_of_one_context_share_the_shipped_package(spark):
+    for session in (spark.newSession(), spark.newSession()):
+        ship_package(session)
+    assert sum(path.endswith("/tradesight.zip") for path in spark.sparkContext.listFiles) == 1
