@@ -120,3 +120,21 @@ def test_upsert_laws(spark, tmp_dir):
     ingest.merge_batch(spark, a.unionByName(b), f"{tmp_dir}/y")
     assert sorted(tuple(r) for r in ingest.read_merged(spark, f"{tmp_dir}/y").collect()) == once
     assert {r[0]: r[6] for r in once} == {1: Decimal("6.00"), 2: Decimal("-1.00"), 3: Decimal("2.00")}
+
+
+def test_upsert_rewrites_only_months_where_a_ticket_comes_again(spark, tmp_dir):
+    cols = "ticket long, login long, close_time timestamp_ntz, cmd int, symbol string, std_lots decimal(18,2), " \
+           "profit_usd decimal(18,2), synced_at timestamp_ntz"
+
+    def merged(*tickets):
+        rows = [(ticket, 7, datetime(2026, month, 5), 0, "EURUSD", Decimal(1), Decimal(profit), datetime(2026, 5, synced)) for ticket, month, profit, synced in tickets]
+        ingest.merge_batch(spark, spark.createDataFrame(rows, cols), f"{tmp_dir}/t")
+        return {month: {f for f in os.listdir(f"{tmp_dir}/t/close_month=2026-0{month}") if f.endswith(".parquet")} for month in (3, 4)}
+
+    first = merged((1, 3, 10, 1), (2, 4, 20, 1))
+    grown = merged((3, 3, 30, 2), (4, 4, 40, 2))
+    assert first[3] < grown[3] and first[4] < grown[4]
+    changed = merged((1, 3, 11, 3), (3, 3, 31, 1), (5, 4, 50, 3))
+    assert not grown[3] & changed[3] and grown[4] < changed[4]
+    stored = {r.ticket: int(r.profit_usd) for r in ingest.read_merged(spark, f"{tmp_dir}/t").collect()}
+    assert stored == {1: 11, 2: 20, 3: 30, 4: 40, 5: 50}

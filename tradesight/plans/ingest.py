@@ -60,7 +60,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table: str) -> None:
     """Merge one batch of later-arriving rows into the stored table, keyed by ticket.
 
     New tickets are inserted; a stored ticket is replaced when the incoming
-    row has a later ``synced_at``. Only the close months in the batch are rewritten.
+    row has a later ``synced_at``. Of the close months in the batch, only those
+    where a stored ticket comes again are rewritten; the others grow.
     """
     rows = batch.select(*UPSERT_COLUMNS).withColumn("close_month", month_key(F.col("close_time")))
     upsert_latest(spark, rows, table, "ticket", "synced_at", "close_month")
