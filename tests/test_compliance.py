@@ -5,6 +5,7 @@ import random
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from test_operators import ledger, trade
@@ -82,3 +83,22 @@ def test_copy_alerts_match_a_plain_loop(spark, tmp_dir):
         ledger(spark, part).write.parquet(f"{tmp_dir}/landing/{i}")
         alerts = copying.copy_alert_stream(spark, f"{tmp_dir}/landing/*", f"{tmp_dir}/out").collect()
     assert 3 < len(want) == len(alerts) and {(r.login_a, r.login_b, r.reached_at) for r in alerts} == want
+
+
+def test_copy_alerts_count_a_repeated_batch_once(spark, tmp_dir, monkeypatch):
+    """The first run stops after storing the four matches of its batch; one more match comes with the second file."""
+    def together(tickets):
+        return ledger(spark, [trade(2 * n + login, login=login, open_time=T0 + timedelta(minutes=n), synced_at=T0 + timedelta(hours=n)) for n in tickets for login in (0, 1)])
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    run = lambda: copying.copy_alert_stream(spark, f"{tmp_dir}/landing/*", f"{tmp_dir}/out").collect()
+    together(range(4)).write.parquet(f"{tmp_dir}/landing/0")
+    with monkeypatch.context() as patched:
+        patched.setattr(copying, "append_new_keys", stop)
+        with pytest.raises(Exception, match="stopped"):
+            run()
+    assert run() == []
+    together([4]).write.parquet(f"{tmp_dir}/landing/1")
+    assert [(r.login_a, r.login_b, r.reached_at) for r in run()] == [(0, 1, T0 + timedelta(hours=4))]
